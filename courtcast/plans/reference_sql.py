@@ -375,7 +375,7 @@ SCORE_FORECASTS_SQL = _with(GAMES_CTE, ELO_CTE, FOLDS_CTE) + _scores(
 
 _B = "least(greatest(b, 2.220446049250313e-16), 1 - 2.220446049250313e-16)"
 
-FOLD_SCORES_SQL = _with(GAMES_CTE, ELO_CTE, FOLDS_CTE) + f""",
+FOLD_SCORES_TAIL = f""",
 s AS (
   SELECT season AS test_season, count(*) AS n, avg({_ll('home_win', 'p')}) AS log_loss,
          avg((p - home_win) * (p - home_win)) AS brier,
@@ -392,6 +392,8 @@ SELECT test_season, CAST(n AS BIGINT) AS n, log_loss, brier, accuracy,
        log_loss < -(b * ln({_B}) + (1 - b) * ln(1 - {_B})) AS beats_base_rate
 FROM s"""
 
+FOLD_SCORES_SQL = _with(GAMES_CTE, ELO_CTE, FOLDS_CTE) + FOLD_SCORES_TAIL
+
 BASELINE_SCORES_SQL = _with(GAMES_CTE, ELO_CTE, FOLDS_CTE) + f""",
 b AS (SELECT count(*) AS n, avg(home_win) AS b FROM elo_forecast)
 SELECT 'coin' AS name, CAST(n AS BIGINT) AS n, ln(2.0) AS log_loss, 0.25 AS brier, 1 - b AS accuracy FROM b
