@@ -76,7 +76,12 @@ def classify_games(team_log: DataFrame) -> DataFrame:
     status is ``ok``, ``unpaired``, ``tie`` or ``missing_score``. A row is the away
     side when its matchup contains ``@``; otherwise it is the home side.
     """
-    rows = latest_team_rows(team_log).withColumn("is_away", F.col("matchup").contains("@"))
+    return classify_sides(latest_team_rows(team_log))
+
+
+def classify_sides(sides: DataFrame) -> DataFrame:
+    """``classify_games`` over team rows already reduced to one latest row per (game_id, team_id)."""
+    rows = sides.withColumn("is_away", F.col("matchup").contains("@"))
     side = F.struct("team_id", "pts", "game_date", "season", "league_id")
     g = rows.groupBy("game_id").agg(
         F.count_if(~F.col("is_away")).cast("int").alias("n_home"),

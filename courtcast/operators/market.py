@@ -46,13 +46,9 @@ def _valid(q: DataFrame) -> DataFrame:
     return q.filter(fo.valid_price("price1") & fo.valid_price("price2"))
 
 
-def consensus_odds(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
-    """One market row per game with a valid quote: margin-free home probability, consensus lines, books.
-
-    Means are over quote rows (a repeated quote counts each time), books are distinct
-    names as written, and the margin is removed after averaging.
-    """
-    pre = (
+def quote_sums(quotes: DataFrame) -> DataFrame:
+    """Valid quotes summed per (game, book, priced team): raw implied probabilities of both prices and rows."""
+    return (
         _valid(quotes)
         .groupBy("game_id", "book_name", "team_id")
         .agg(
@@ -61,7 +57,11 @@ def consensus_odds(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
         )
     )
-    oriented = pre.join(home_teams(home_flags), "game_id").select(
+
+
+def consensus_from_sums(sums: DataFrame, home_flags: DataFrame) -> DataFrame:
+    """Consensus market rows from ``quote_sums`` rows: orient to the home team, average, remove the margin."""
+    oriented = sums.join(home_teams(home_flags), "game_id").select(
         "game_id",
         "book_name",
         "n",
@@ -85,6 +85,15 @@ def consensus_odds(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
     )
 
 
+def consensus_odds(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
+    """One market row per game with a valid quote: margin-free home probability, consensus lines, books.
+
+    Means are over quote rows (a repeated quote counts each time), books are distinct
+    names as written, and the margin is removed after averaging.
+    """
+    return consensus_from_sums(quote_sums(quotes), home_flags)
+
+
 def quote_probabilities(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
     """Each valid quote oriented to home and away, with implied probabilities and the book's margin."""
     q = _valid(quotes).join(home_teams(home_flags), "game_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtcast.operators import ingest, market, reports
 from courtcast.plans.inputs import Inputs
-from courtcast.sources import schemas, storage
+from courtcast.sources import incremental, schemas, storage
 
 
 def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +122,63 @@ def market_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_loaded_at(df: DataFrame):
     return df.agg(F.max("loaded_at")).first()[0]
+
+
+def resume_game_ingest(
+    spark: SparkSession,
+    team_log: DataFrame,
+    store: str,
+    cuts_micros: list[int],
+    refresh: list[str] | tuple = (),
+) -> DataFrame:
+    """Incremental game ingest over ascending cut times; returns the stored games.
+
+    Batch i holds the landed rows with ``loaded_at <= cut_i``. Each league-season
+    is cleaned once, by ``ingest_games``' rules, from the first batch that has
+    rows of it; later batches skip it unless its season is in ``refresh``.
+    """
+    incremental.run_batches(spark, team_log, store, ingest.ingest_games, cuts_micros, refresh)
+    return incremental.read_store(spark, store, schemas.GAMES)
+
+
+def resume_player_ingest_job(
+    spark: SparkSession,
+    player_log: DataFrame,
+    store: str,
+    cuts_micros: list[int],
+    refresh: list[str] | tuple = (),
+) -> DataFrame:
+    """Incremental player ingest over ascending cut times; returns the stored player rows."""
+    incremental.run_batches(spark, player_log, store, ingest.ingest_players, cuts_micros, refresh)
+    return incremental.read_store(spark, store, schemas.PLAYER_STATS)
+
+
+def resume_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    n_batches: int = 4,
+    refresh: list[str] | tuple = (),
+    store: str | None = None,
+) -> DataFrame:
+    """Game ingest in ``n_batches`` landing-time batches, evenly cut between the first and last landing.
+
+    The store defaults to a new folder under the shared checkpoint root.
+    """
+    log = Inputs(spark, data_dir).team_log
+    cuts = incremental.even_cuts(log, "loaded_at", n_batches)
+    store = store or storage.run_dir(spark, "resume_ingest")
+    return resume_game_ingest(spark, log, store, cuts, refresh)
+
+
+def resume_player_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    n_batches: int = 4,
+    refresh: list[str] | tuple = (),
+    store: str | None = None,
+) -> DataFrame:
+    """Player ingest in ``n_batches`` landing-time batches, evenly cut between the first and last landing."""
+    log = Inputs(spark, data_dir).player_log
+    cuts = incremental.even_cuts(log, "loaded_at", n_batches)
+    store = store or storage.run_dir(spark, "resume_player_ingest")
+    return resume_player_ingest_job(spark, log, store, cuts, refresh)

@@ -535,6 +535,31 @@ tr AS (
 SELECT test_season, game_id, CASE WHEN pos <= floor(n * (1 - 0.2)) THEN 'fit' ELSE 'calibrate' END AS role FROM tr"""
 
 
+def _resumed_rows(table: str, n_batches: int = 4) -> str:
+    """Rows each league-season is stored from: those landed by the first even cut that sees it."""
+    return f"""
+bounds AS (SELECT epoch_us(min(loaded_at)) AS lo, epoch_us(max(loaded_at)) AS hi FROM {table}),
+cuts AS (SELECT lo + ((hi - lo) * i) // {n_batches} AS cut FROM bounds, range(1, {n_batches + 1}) t(i)),
+first_cut AS (
+  SELECT f.league_id, f.season, min(c.cut) AS cut
+  FROM (SELECT league_id, season, min(epoch_us(loaded_at)) AS first_us FROM {table} GROUP BY 1, 2) f
+  JOIN cuts c ON c.cut >= f.first_us GROUP BY 1, 2
+),
+resumed_rows AS (
+  SELECT t.* FROM {table} t JOIN first_cut f ON t.league_id = f.league_id AND t.season = f.season
+  WHERE epoch_us(t.loaded_at) <= f.cut
+)"""
+
+
+RESUME_INGEST_SQL = _with(_resumed_rows("team_log"), GAMES_CTE.replace("FROM team_log", "FROM resumed_rows")) + (
+    "SELECT * FROM games"
+)
+
+RESUME_PLAYER_INGEST_SQL = _with(
+    _resumed_rows("player_log"), PLAYERS_CTE.replace("FROM player_log", "FROM resumed_rows")
+) + "SELECT * FROM players"
+
+
 ORACLES = {
     "ingest_games": INGEST_GAMES_SQL,
     "validate_games": VALIDATE_GAMES_SQL,
@@ -581,4 +606,9 @@ ORACLES = {
     "edge_sweep": EDGE_SWEEP_SQL,
     "model_vs_market": MODEL_VS_MARKET_SQL,
     "time_holdout": TIME_HOLDOUT_SQL,
+    "resume_ingest": RESUME_INGEST_SQL,
+    "resume_player_ingest": RESUME_PLAYER_INGEST_SQL,
+    "stream_games_upsert": INGEST_GAMES_SQL,
+    "stream_player_stats": INGEST_PLAYERS_SQL,
+    "stream_odds": INGEST_ODDS_SQL,
 }
