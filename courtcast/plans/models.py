@@ -7,6 +7,7 @@ recomputing the feature plan), and shared by every fold and model of a run.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
@@ -22,6 +23,24 @@ from courtcast.sources.schemas import FEATURES
 
 PRED_COLUMNS = ["model", "game_id", "season", "home_win", "p"]
 KEEP = ["game_id", "season", "game_date", "home_win"]
+INPUT_TABLES = ["team_log", "player_log", "quotes", "home_flags", "teams", "matchups"]
+
+_SHARED: dict = {}
+_SHARED_LOCK = threading.Lock()
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, bytes, modification time) of every landed table, so changed inputs never reuse old fits."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    out = []
+    for name in INPUT_TABLES:
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            st = fs.getFileStatus(path)
+            out.append((name, int(fs.getContentSummary(path).getLength()), int(st.getModificationTime())))
+    return tuple(out)
 
 
 class WalkForward:
@@ -33,11 +52,51 @@ class WalkForward:
         self.min_train = min_train
         self.features = list(features or FEATURES)
         self.plan = backtest.fold_plan(self.t.seasons, min_train)
+        self._memo: dict = {}
+        self._locks: dict = {}
+        self._lock = threading.Lock()
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, min_train: int = 3, features: list[str] | None = None):
+        """The session's walk-forward run over ``data_dir``: jobs of one session share its frame and fits.
+
+        Keyed by application, input files (sizes and modification times), folds and features,
+        so a fit is reused only for identical inputs and settings.
+        """
+        key = (
+            spark.sparkContext.applicationId,
+            data_dir.rstrip("/"),
+            input_fingerprint(spark, data_dir),
+            min_train,
+            tuple(features or FEATURES),
+        )
+        with _SHARED_LOCK:
+            if key not in _SHARED:
+                _SHARED[key] = cls(spark, data_dir, min_train, features)
+            return _SHARED[key]
+
+    def memo(self, name: str, build):
+        """Compute ``build()`` once per run, even when several threads ask at the same time."""
+        with self._lock:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._memo:
+                self._memo[name] = build()
+            return self._memo[name]
 
     @cached_property
     def frame(self) -> DataFrame:
         return storage.materialize(model_frame_of(self.t), self.spark, "model_frame", ["season"])
 
+    def all_models(self) -> list[DataFrame]:
+        """Out-of-fold predictions of every model; the learners' folds are fitted concurrently."""
+        fitted = learners.run_folds(
+            ["logistic", "boosted", "isotonic"],
+            lambda m: self.logistic() if m == "logistic" else self.boosted() if m == "boosted" else self.calibrated(),
+            max_workers=3,
+        )
+        return [self.base_rate(), self.elo()] + fitted
+
     @cached_property
     def folds(self) -> DataFrame:
         return self.t.folds(self.min_train)
@@ -71,6 +130,9 @@ class WalkForward:
         return out.select(F.lit(model).alias("model"), "game_id", "season", "home_win", "p")
 
     def logistic(self) -> DataFrame:
+        return self.memo("logistic", self._fit_logistic)
+
+    def _fit_logistic(self) -> DataFrame:
         def fold(task):
             _, test, _ = task
             sc = self.scalings[test]
@@ -90,9 +152,12 @@ class WalkForward:
         rows = self.stats.filter(F.col("feature") == self.features[0]).select("test_season", "n_train").collect()
         return {r.test_season: r.n_train for r in rows}
 
-    def _boosted_fold(self, train: DataFrame, test: DataFrame, extra: DataFrame | None = None):
+    def _boosted_fold(self, train: DataFrame, test: DataFrame, extra: DataFrame | None = None,
+                      model_key: str | None = None):
         tr = learners.tree_inputs(train, self.features, KEEP + ["label"])
         model = learners.fit_boosted(tr)
+        if model_key is not None:
+            self._memo[f"boosted_model/{model_key}"] = model
         scored = model.transform(learners.tree_inputs(test, self.features, KEEP + ["label"]))
         out = scored.select("game_id", "season", "home_win", "label", learners.positive_probability(scored).alias("p"))
         if extra is None:
@@ -101,9 +166,17 @@ class WalkForward:
         return out, sx.select("game_id", "label", learners.positive_probability(sx).alias("p_raw"))
 
     def boosted(self) -> DataFrame:
+        return self.memo("boosted", self._fit_boosted)
+
+    def boosted_model(self, test_season: str):
+        """The boosted model of the fold testing ``test_season`` (fitted on every earlier season)."""
+        self.boosted()
+        return self._memo[f"boosted_model/{test_season}"]
+
+    def _fit_boosted(self) -> DataFrame:
         def fold(task):
             _, test, _ = task
-            out, _ = self._boosted_fold(self.train_rows(test), self.test_rows(test))
+            out, _ = self._boosted_fold(self.train_rows(test), self.test_rows(test), model_key=test)
             return out.drop("label")
 
         return self._predictions("boosted", learners.run_folds(self.plan, fold))
@@ -111,16 +184,26 @@ class WalkForward:
     def calibrated(self, method: str = "isotonic") -> DataFrame:
         if method not in ("isotonic", "sigmoid"):
             raise ValueError(f"unknown calibration method {method!r}; use 'isotonic' or 'sigmoid'")
-        cuts = self.fit_cut
+        return self.memo(f"calibrated/{method}", lambda: self._fit_calibrated(method))
 
-        def fold(task):
-            _, test, _ = task
-            d, gid = cuts[test]
+    def calibration_base(self, test: str):
+        """Per fold, the boosted model fitted on the early part of the training seasons and its inputs."""
+
+        def build():
+            d, gid = self.fit_cut[test]
             key = F.struct("game_date", "game_id")
             cut = F.struct(F.lit(d).alias("game_date"), F.lit(gid).alias("game_id"))
             train = self.train_rows(test)
             fit_rows, cal_rows = train.filter(key <= cut), train.filter(key > cut)
-            raw, cal = self._boosted_fold(fit_rows, self.test_rows(test), cal_rows)
+            return self._boosted_fold(fit_rows, self.test_rows(test), cal_rows)
+
+        return self.memo(f"calibration_base/{test}", build)
+
+    def _fit_calibrated(self, method: str) -> DataFrame:
+
+        def fold(task):
+            _, test, _ = task
+            raw, cal = self.calibration_base(test)
             raw = raw.withColumnRenamed("p", "p_raw")
             if method == "isotonic":
                 iso = learners.fit_isotonic(cal)
@@ -146,38 +229,38 @@ def labelled_rows(df: DataFrame) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold median, mean and population std of each feature over training rows."""
-    return WalkForward(spark, data_dir).stats
+    return WalkForward.shared(spark, data_dir).stats
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold approximate feature medians (rank error at most 0.001 n)."""
-    wf = WalkForward(spark, data_dir)
+    wf = WalkForward.shared(spark, data_dir)
     return learners.approx_feature_medians(wf.frame, backtest.train_pairs(wf.folds), features=wf.features)
 
 
 def logistic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward L2 logistic regression on imputed, standardised features."""
-    return WalkForward(spark, data_dir).logistic()
+    return WalkForward.shared(spark, data_dir).logistic()
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward boosted trees (400 trees, depth 4) on raw features."""
-    return WalkForward(spark, data_dir).boosted()
+    return WalkForward.shared(spark, data_dir).boosted()
 
 
 def calibrate_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees recalibrated per fold by isotonic regression on a late holdout."""
-    return WalkForward(spark, data_dir).calibrated("isotonic")
+    return WalkForward.shared(spark, data_dir).calibrated("isotonic")
 
 
 def calibrate_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees recalibrated per fold by a one-input logistic map on a late holdout."""
-    return WalkForward(spark, data_dir).calibrated("sigmoid")
+    return WalkForward.shared(spark, data_dir).calibrated("sigmoid")
 
 
 def walk_forward_table(spark: SparkSession, wf: WalkForward) -> DataFrame:
     """All models' out-of-fold predictions, written partitioned by model and read back."""
-    parts = [wf.base_rate(), wf.elo(), wf.logistic(), wf.boosted(), wf.calibrated("isotonic")]
+    parts = wf.all_models()
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
@@ -188,12 +271,12 @@ def walk_forward_table(spark: SparkSession, wf: WalkForward) -> DataFrame:
 
 def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of every model over the same held-out games."""
-    return walk_forward_table(spark, WalkForward(spark, data_dir))
+    return walk_forward_table(spark, WalkForward.shared(spark, data_dir))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by pooled walk-forward log loss; written to the shared folder."""
-    preds = walk_forward_table(spark, WalkForward(spark, data_dir))
+    preds = walk_forward_table(spark, WalkForward.shared(spark, data_dir))
     s = metrics.score_forecasts(preds)
     board = metrics.ranked(s, ["log_loss", "model"]).select(
         "model", "n", "log_loss", "brier", "accuracy", F.col("rank").cast("int")
@@ -203,14 +286,15 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin equal-frequency reliability curves of the logistic, boosted and calibrated boosted models."""
-    wf = WalkForward(spark, data_dir)
-    preds = wf.logistic().unionByName(wf.boosted()).unionByName(wf.calibrated("isotonic"))
+    wf = WalkForward.shared(spark, data_dir)
+    lg, gb, iso = wf.all_models()[2:]
+    preds = lg.unionByName(gb).unionByName(iso)
     return metrics.reliability_quantile(preds, 10, by=["model"]).select("model", "bin", "mean_p", "observed", "n")
 
 
 def betting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic forecasts against the market: log losses and the edge sweep, written as one table."""
-    wf = WalkForward(spark, data_dir)
+    wf = WalkForward.shared(spark, data_dir)
     preds = storage.materialize(wf.logistic(), spark, "logistic_predictions")
     overlap = market.market_overlap(preds, wf.t.odds)
     sweep = market.edge_sweep(overlap)
@@ -222,16 +306,20 @@ def betting_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graded_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic walk-forward forecasts graded and named, written for the report pages."""
-    wf = WalkForward(spark, data_dir)
+    wf = WalkForward.shared(spark, data_dir)
     g = reports.grade_predictions(wf.logistic(), wf.t.games, wf.t.teams)
     return storage.materialize(g, spark, "graded_games", ["season"])
 
 
 def feature_attribution_rows(spark: SparkSession, wf: WalkForward) -> DataFrame:
     last = wf.t.seasons[-1]
-    train = labelled_rows(wf.frame.filter(F.col("season") < last))
     test = labelled_rows(wf.frame.filter(F.col("season") == last))
-    model = learners.fit_boosted(learners.tree_inputs(train, wf.features, KEEP + ["label"]))
+    if any(t == last for _, t, _ in wf.plan):
+        # The walk-forward fold testing the last season was fitted on exactly the other seasons.
+        model = wf.boosted_model(last)
+    else:
+        train = labelled_rows(wf.frame.filter(F.col("season") < last))
+        model = learners.fit_boosted(learners.tree_inputs(train, wf.features, KEEP + ["label"]))
     path = storage.run_dir(spark, "attribution_model")
     model.write().save(path)
     trees, weights = explain.read_trees(spark, path)
@@ -246,7 +334,7 @@ def feature_attribution_rows(spark: SparkSession, wf: WalkForward) -> DataFrame:
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact tree attributions of the boosted model's log-odds for every game of the last season."""
-    return feature_attribution_rows(spark, WalkForward(spark, data_dir))
+    return feature_attribution_rows(spark, WalkForward.shared(spark, data_dir))
 
 
 def importance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,9 +343,8 @@ def importance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.importance_audit(attr)
 
 
-def fit_serving_models(spark: SparkSession, t: Inputs, out_dir: str, features: list[str] = FEATURES) -> DataFrame:
-    """Fit the logistic and boosted serving models on every game and save them with their scaling."""
-    frame = storage.materialize(model_frame_of(t), spark, "model_frame", ["season"])
+def fit_serving_models(spark: SparkSession, frame: DataFrame, out_dir: str, features: list[str] = FEATURES) -> DataFrame:
+    """Fit the logistic and boosted serving models on every game of ``frame`` and save them with their scaling."""
     everything = frame.select("season").distinct().select(F.lit("all").alias("test_season"), "season")
     stats = learners.feature_stats(frame, everything, features)
     storage.write_parquet(stats, f"{out_dir}/scaling")
@@ -265,10 +352,16 @@ def fit_serving_models(spark: SparkSession, t: Inputs, out_dir: str, features: l
     scaling = learners.collect_scalings(stats)["all"]
     rows = labelled_rows(frame)
     n = int(stats.filter(F.col("feature") == features[0]).first().n_train)
-    lr = learners.fit_logistic(learners.scaled_inputs(rows, scaling, features, ["label"]), n)
-    lr.write().overwrite().save(f"{out_dir}/logistic")
-    gbt = learners.fit_boosted(learners.tree_inputs(rows, features, ["label"]))
-    gbt.write().overwrite().save(f"{out_dir}/boosted")
+
+    def fit(kind: str) -> None:
+        if kind == "logistic":
+            lr = learners.fit_logistic(learners.scaled_inputs(rows, scaling, features, ["label"]), n)
+            lr.write().overwrite().save(f"{out_dir}/logistic")
+        else:
+            gbt = learners.fit_boosted(learners.tree_inputs(rows, features, ["label"]))
+            gbt.write().overwrite().save(f"{out_dir}/boosted")
+
+    learners.run_folds(["logistic", "boosted"], fit, max_workers=2)
     return spark.createDataFrame(
         [("logistic", f"{out_dir}/logistic", n), ("boosted", f"{out_dir}/boosted", n),
          ("scaling", f"{out_dir}/scaling", n)],
@@ -276,9 +369,20 @@ def fit_serving_models(spark: SparkSession, t: Inputs, out_dir: str, features: l
     )
 
 
+def serving_models(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """The session's serving models over ``data_dir``: fitted and saved once, then reused by every job."""
+    wf = WalkForward.shared(spark, data_dir)
+
+    def build():
+        out_dir = storage.run_dir(spark, "serving_models")
+        return out_dir, fit_serving_models(spark, wf.frame, out_dir, wf.features)
+
+    return wf.memo("serving", build)
+
+
 def fit_final_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving models fitted on all games, saved under the shared folder; returns what was saved."""
-    return fit_serving_models(spark, Inputs(spark, data_dir), storage.run_dir(spark, "serving_models"))
+    return serving_models(spark, data_dir)[1]
 
 
 def _matchup_features(spark: SparkSession, t: Inputs, states: DataFrame | None = None) -> DataFrame:
@@ -302,9 +406,8 @@ def matchup_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 def matchup_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairings scored by Elo, logistic and boosted serving models and their plain mean; written and returned."""
     t = Inputs(spark, data_dir)
-    out_dir = storage.run_dir(spark, "serving_models")
-    fit_serving_models(spark, t, out_dir)
-    states_path = f"{out_dir}/team_states"
+    out_dir, _ = serving_models(spark, data_dir)
+    states_path = storage.run_dir(spark, "team_states")
     storage.write_parquet(team_states_frame(t), states_path)
     states = spark.read.parquet(states_path)
     scaling = learners.collect_scalings(spark.read.parquet(f"{out_dir}/scaling"))["all"]
@@ -332,7 +435,7 @@ def matchup_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("p_home", (F.col("p_elo") + F.col("p_logistic") + F.col("p_boosted")) / F.lit(3.0))
         .withColumn("p_away", F.lit(1.0) - F.col("p_home"))
     )
-    path = f"{out_dir}/scored_pairings"
+    path = storage.run_dir(spark, "scored_pairings")
     storage.write_parquet(scored, path)
     return spark.read.schema(scored.schema).parquet(path)
 
