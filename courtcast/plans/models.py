@@ -29,6 +29,12 @@ _SHARED: dict = {}
 _SHARED_LOCK = threading.Lock()
 
 
+def clear_shared_runs() -> None:
+    """Forget every shared walk-forward run, so the next job fits its models afresh."""
+    with _SHARED_LOCK:
+        _SHARED.clear()
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     """(path, bytes, modification time) of every landed table, so changed inputs never reuse old fits."""
     sc = spark.sparkContext
