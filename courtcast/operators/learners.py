@@ -40,6 +40,15 @@ BOOSTED_PARAMS = dict(
 )
 
 
+# Training rows per task for fitted learners: enough work per task to outweigh the per-job cost.
+ROWS_PER_TASK = 1_000_000
+
+
+def sized(df: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` coalesced to one partition per ``rows_per_task`` rows (never more partitions than it has)."""
+    return df.coalesce(max(1, math.ceil(max(n_rows, 1) / rows_per_task)))
+
+
 def feature_values(frame: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per (game, feature): season, feature name and value (NULL kept)."""
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])

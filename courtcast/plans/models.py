@@ -116,7 +116,19 @@ class WalkForward:
         return learners.collect_scalings(self.stats)
 
     def train_rows(self, test_season: str) -> DataFrame:
-        return labelled_rows(self.frame.filter(F.col("season") < test_season))
+        """A fold's training rows, in as few partitions as their size allows.
+
+        Learners run several Spark jobs per iteration, so on a modest fold the task count,
+        not the data, sets the pace; large folds keep one partition per ``ROWS_PER_TASK`` rows.
+        """
+        rows = labelled_rows(self.frame.filter(F.col("season") < test_season))
+        n = sum(c for season, c in self.season_sizes.items() if season < test_season)
+        return learners.sized(rows, n)
+
+    @cached_property
+    def season_sizes(self) -> dict:
+        """Games per season of the modelling table (one small row per season)."""
+        return {r.season: r["count"] for r in self.frame.groupBy("season").count().collect()}
 
     def test_rows(self, test_season: str) -> DataFrame:
         return labelled_rows(self.frame.filter(F.col("season") == test_season))
