@@ -4,7 +4,7 @@ A rating update depends on both teams' whole history, so the recurrence is
 serial inside a pool (a league, or a league under one parameter set). Pools are
 independent, so the plan is::
 
-    repartition(pool) -> sortWithinPartitions(pool, game_date, game_id) -> mapInArrow
+    repartition(pool) -> sortWithinPartitions(pool, game_date nulls last, game_id) -> mapInArrow
 
 Each task streams its sorted games through Arrow batches and keeps only a
 ``{(pool, team): rating}`` map, so memory grows with the number of teams, not
@@ -113,7 +113,7 @@ def elo_ledger(
         [f"{c} {in_schema[c].dataType.simpleString()}" for c in carry]
         + [f"{name} double" for name, _ in LEDGER_FIELDS]
     )
-    ordered = narrow.repartition(*pool).sortWithinPartitions(*pool, "game_date", "game_id")
+    ordered = narrow.repartition(*pool).sortWithinPartitions(*pool, F.col("game_date").asc_nulls_last(), "game_id")
     mov = bool(score_cols)
 
     def replay(batches):

@@ -64,7 +64,7 @@ def team_form(long: DataFrame, by: list[str] | None = None) -> DataFrame:
     frame on the day number, so same-day games never count there.
     """
     by = list(by or [])
-    seq = _team_season(by).orderBy("game_date", "game_id")
+    seq = _team_season(by).orderBy(F.col("game_date").asc_nulls_last(), "game_id")
     days = _team_season(by).orderBy(F.unix_date("game_date")).rangeBetween(-7, -1)
     rest = F.datediff("game_date", F.lag("game_date").over(seq))
     return long.select(

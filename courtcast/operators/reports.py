@@ -59,7 +59,7 @@ def season_report_card(graded: DataFrame) -> DataFrame:
 
 def game_receipts(graded: DataFrame) -> DataFrame:
     """Each season's games in date order with a readable result line and outcome labels."""
-    w = Window.partitionBy("season").orderBy("game_date", "game_id")
+    w = Window.partitionBy("season").orderBy(F.col("game_date").asc_nulls_last(), "game_id")
     result = F.concat_ws(
         " ",
         F.col("home"),

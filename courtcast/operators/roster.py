@@ -17,7 +17,9 @@ def player_ratings(
 ) -> DataFrame:
     """Rating going into each appearance; zero-minute and unknown-margin rows still take a window place."""
     by = list(by or [])
-    w = Window.partitionBy(*by, "player_id").orderBy("game_date", "game_id").rowsBetween(-window, -1)
+    w = Window.partitionBy(*by, "player_id").orderBy(F.col("game_date").asc_nulls_last(), "game_id").rowsBetween(
+        -window, -1
+    )
     known = F.count("plus_minus").over(w)
     rating = F.when(known >= min_known, F.avg("plus_minus").over(w))
     return player_stats.select(
@@ -39,7 +41,7 @@ def lineup_strength(ratings: DataFrame, by: list[str] | None = None) -> DataFram
 def previous_lineup(lineups: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The team's previous lineup strength that season, for each of its lineup rows."""
     by = list(by or [])
-    w = Window.partitionBy(*by, "team_id", "season").orderBy("game_date", "game_id")
+    w = Window.partitionBy(*by, "team_id", "season").orderBy(F.col("game_date").asc_nulls_last(), "game_id")
     return lineups.select(
         *by, "team_id", "game_id", F.lag("lineup_strength").over(w).alias("roster_strength")
     )

@@ -535,8 +535,12 @@ tr AS (
 SELECT test_season, game_id, CASE WHEN pos <= floor(n * (1 - 0.2)) THEN 'fit' ELSE 'calibrate' END AS role FROM tr"""
 
 
-def _resumed_rows(table: str, n_batches: int = 4) -> str:
-    """Rows each league-season is stored from: those landed by the first even cut that sees it."""
+def _batches(table: str, n_batches: int = 4) -> str:
+    """Landing batches at even cuts; each league-season is cleaned in the first batch that has rows of it.
+
+    A batch cleans every row it holds whose id also appears among the rows of the
+    league-seasons it stores, and keeps only those league-seasons' results.
+    """
     return f"""
 bounds AS (SELECT epoch_us(min(loaded_at)) AS lo, epoch_us(max(loaded_at)) AS hi FROM {table}),
 cuts AS (SELECT lo + ((hi - lo) * i) // {n_batches} AS cut FROM bounds, range(1, {n_batches + 1}) t(i)),
@@ -545,20 +549,38 @@ first_cut AS (
   FROM (SELECT league_id, season, min(epoch_us(loaded_at)) AS first_us FROM {table} GROUP BY 1, 2) f
   JOIN cuts c ON c.cut >= f.first_us GROUP BY 1, 2
 ),
-resumed_rows AS (
-  SELECT t.* FROM {table} t JOIN first_cut f ON t.league_id = f.league_id AND t.season = f.season
+batch_ids AS (
+  SELECT DISTINCT f.cut, t.game_id FROM {table} t
+  JOIN first_cut f ON t.league_id = f.league_id AND t.season = f.season
   WHERE epoch_us(t.loaded_at) <= f.cut
+),
+batch_rows AS (
+  SELECT b.cut, t.* FROM {table} t JOIN batch_ids b ON t.game_id = b.game_id
+  WHERE epoch_us(t.loaded_at) <= b.cut
 )"""
 
 
-RESUME_INGEST_SQL = _with(_resumed_rows("team_log"), GAMES_CTE.replace("FROM team_log", "FROM resumed_rows")) + (
-    "SELECT * FROM games"
-)
+RESUME_INGEST_SQL = _with(
+    _batches("team_log"),
+    GAMES_CTE.replace("FROM team_log", "FROM batch_rows")
+    .replace("PARTITION BY game_id, team_id", "PARTITION BY cut, game_id, team_id")
+    .replace("SELECT game_id,\n         CAST(count(*)", "SELECT cut, game_id,\n         CAST(count(*)")
+    .replace("FROM tl_sided GROUP BY game_id", "FROM tl_sided GROUP BY cut, game_id")
+    .replace("ON h.game_id = p.game_id AND", "ON h.game_id = p.game_id AND h.cut = p.cut AND")
+    .replace("ON a.game_id = p.game_id AND", "ON a.game_id = p.game_id AND a.cut = p.cut AND")
+    .replace("games AS (\n  SELECT game_id,", "games AS (\n  SELECT cut, game_id,"),
+) + """SELECT g.game_id, g.game_date, g.season, g.league_id, g.home_team_id, g.away_team_id, g.home_pts, g.away_pts,
+       g.home_win
+FROM games g JOIN first_cut f ON f.league_id = g.league_id AND f.season = g.season AND f.cut = g.cut"""
 
 RESUME_PLAYER_INGEST_SQL = _with(
-    _resumed_rows("player_log"), PLAYERS_CTE.replace("FROM player_log", "FROM resumed_rows")
-) + "SELECT * FROM players"
-
+    _batches("player_log"),
+    PLAYERS_CTE.replace("FROM player_log", "FROM batch_rows")
+    .replace("PARTITION BY game_id, player_id", "PARTITION BY cut, game_id, player_id")
+    .replace("SELECT game_id, ", "SELECT cut, game_id, ", 1),
+) + """SELECT p.game_id, p.game_date, p.season, p.league_id, p.team_id, p.player_id, p.player_name, p.minutes, p.pts,
+       p.reb, p.ast, p.plus_minus
+FROM players p JOIN first_cut f ON f.league_id = p.league_id AND f.season = p.season AND f.cut = p.cut"""
 
 ORACLES = {
     "ingest_games": INGEST_GAMES_SQL,
