@@ -98,3 +98,23 @@ def test_player_ingest_latest_row_and_nulls(spark):
     assert got[8].minutes is None and got[8].plus_minus is None
     bad = ingest.quarantined_players(log).collect()
     assert [r.reason for r in bad] == ["null_player_id"]
+
+
+def test_csv_reader_binds_columns_by_header_name(spark, scratch):
+    from courtcast.sources.tables import read_csv
+
+    # Made-up quote file: columns in another order, plus one the reader must ignore.
+    path = f"{scratch}/quotes.csv"
+    with open(path, "w") as f:
+        f.write("book_name,price2,game_id,extra,price1,team_id,a_team_id,quoted_at\n")
+        f.write("BookA,-120,21,x,110,1,2,2024-01-01 10:00:00\n")
+    q = read_csv(spark, path, "quotes").first()
+    assert q.asDict() == {
+        "game_id": 21,
+        "book_name": "BookA",
+        "team_id": 1,
+        "a_team_id": 2,
+        "price1": 110.0,
+        "price2": -120.0,
+        "quoted_at": dt.datetime(2024, 1, 1, 10, 0),
+    }
