@@ -115,3 +115,22 @@ def test_odds_stream_equals_batch(spark, small_dir, scratch):
     job.start(read_stream(spark, f"{scratch}/feed", "quotes", glob="quotes-*.parquet", max_files_per_trigger=1))
     got = job.read(spark)
     assert compare(got, as_pandas(market.consensus_odds(quotes, flags)), tol=1e-9, key=["game_id"]) == []
+
+
+def test_refresh_that_leaves_no_games_empties_the_league_season(spark, scratch):
+    import datetime as dt
+
+    t0, t1 = dt.datetime(2024, 1, 2), dt.datetime(2024, 2, 1)
+    # Made-up log: a clean game, then a late third side that makes it unpaired.
+    rows = [
+        ("0000000001", "2024-01-01", "2023-24", 1, 10, "AAA vs. BBB", 100, t0),
+        ("0000000001", "2024-01-01", "2023-24", 1, 20, "BBB @ AAA", 90, t0),
+        ("0000000001", "2024-01-01", "2023-24", 1, 30, "CCC @ AAA", 95, t1),
+    ]
+    log = spark.createDataFrame(rows, schemas.TEAM_LOG)
+    micros = [int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6) for t in (t0, t1)]
+    store = f"{scratch}/z"
+    first = ingest_jobs.resume_game_ingest(spark, log, store, micros[:1])
+    assert first.count() == 1
+    after = ingest_jobs.resume_game_ingest(spark, log, store, micros, refresh=["2023-24"])
+    assert after.count() == 0
