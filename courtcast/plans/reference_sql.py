@@ -582,6 +582,81 @@ RESUME_PLAYER_INGEST_SQL = _with(
        p.reb, p.ast, p.plus_minus
 FROM players p JOIN first_cut f ON f.league_id = p.league_id AND f.season = p.season AND f.cut = p.cut"""
 
+_FRAME_FEATURES = [
+    "home_elo", "away_elo",
+    "home_rest_days", "home_is_b2b", "home_games_last_7", "home_roll_pdiff_5", "home_roll_pdiff_10", "home_win_pct_std",
+    "away_rest_days", "away_is_b2b", "away_games_last_7", "away_roll_pdiff_5", "away_roll_pdiff_10", "away_win_pct_std",
+    "home_roster_strength", "away_roster_strength",
+]
+
+MODEL_FRAME_CTE = """
+model_frame AS (
+  SELECT f.game_id, f.game_date, f.season, f.league_id, f.home_team_id, f.away_team_id, f.home_pts, f.away_pts,
+         f.home_win, e.home_elo, e.away_elo,
+         f.home_rest_days, f.home_is_b2b, f.home_games_last_7, f.home_roll_pdiff_5, f.home_roll_pdiff_10,
+         f.home_win_pct_std,
+         f.away_rest_days, f.away_is_b2b, f.away_games_last_7, f.away_roll_pdiff_5, f.away_roll_pdiff_10,
+         f.away_win_pct_std,
+         r.home_roster_strength, r.away_roster_strength
+  FROM feature_table f
+  LEFT JOIN elo e ON e.game_id = f.game_id
+  LEFT JOIN roster_features r ON r.game_id = f.game_id
+)"""
+
+MODEL_FRAME_SQL = _with(GAMES_CTE, FORM_CTE, PLAYERS_CTE, ROSTER_CTE, ELO_CTE, MODEL_FRAME_CTE) + (
+    "SELECT * FROM model_frame"
+)
+
+PREPARE_FEATURES_SQL = _with(GAMES_CTE, FORM_CTE, PLAYERS_CTE, ROSTER_CTE, ELO_CTE, FOLDS_CTE, MODEL_FRAME_CTE) + f""",
+frame_values AS (
+  SELECT season, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _FRAME_FEATURES)} FROM model_frame
+),
+vals AS (
+  SELECT season, feature, value FROM frame_values
+  UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(_FRAME_FEATURES)}))
+),
+tr AS (SELECT f.test_season, v.feature, v.value FROM folds f JOIN vals v ON v.season = f.season WHERE f.role = 'train'),
+med AS (
+  SELECT test_season, feature, count(*) AS n_train, count(*) - count(value) AS n_missing, median(value) AS median
+  FROM tr GROUP BY test_season, feature
+)
+SELECT m.test_season, m.feature, CAST(m.n_train AS BIGINT) AS n_train, CAST(m.n_missing AS BIGINT) AS n_missing,
+       m.median,
+       CASE WHEN m.median IS NULL THEN NULL ELSE avg(coalesce(t.value, m.median)) END AS mean,
+       CASE WHEN m.median IS NULL THEN NULL ELSE stddev_pop(coalesce(t.value, m.median)) END AS std
+FROM med m JOIN tr t ON t.test_season = m.test_season AND t.feature = m.feature
+GROUP BY m.test_season, m.feature, m.n_train, m.n_missing, m.median"""
+
+TEAM_STATES_SQL = _with(GAMES_CTE, FORM_CTE, ELO_CTE) + """,
+sides AS (
+  SELECT e.home_team_id AS team_id, e.home_elo_post AS elo, g.game_date, g.game_id
+  FROM elo e JOIN games g USING (game_id)
+  UNION ALL
+  SELECT e.away_team_id, e.away_elo_post, g.game_date, g.game_id FROM elo e JOIN games g USING (game_id)
+),
+final AS (
+  SELECT team_id, elo FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date DESC, game_id DESC) AS rn FROM sides
+  ) WHERE rn = 1
+),
+tl AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date DESC, CAST(game_id AS VARCHAR) DESC) AS rn
+  FROM team_long
+),
+latest AS (SELECT team_id, season, game_date FROM tl WHERE rn = 1),
+st AS (
+  SELECT t.team_id,
+         avg(t.point_diff) FILTER (WHERE t.rn <= 5) AS roll_pdiff_5,
+         avg(t.point_diff) FILTER (WHERE t.rn <= 10) AS roll_pdiff_10,
+         avg(t.won) FILTER (WHERE t.season = l.season) AS win_pct_std,
+         l.season, l.game_date AS last_game_date
+  FROM tl t JOIN latest l ON l.team_id = t.team_id
+  GROUP BY t.team_id, l.season, l.game_date
+)
+SELECT st.team_id, f.elo, st.roll_pdiff_5, st.roll_pdiff_10, st.win_pct_std, st.season, st.last_game_date
+FROM st LEFT JOIN final f ON f.team_id = st.team_id"""
+
+
 ORACLES = {
     "ingest_games": INGEST_GAMES_SQL,
     "validate_games": VALIDATE_GAMES_SQL,
@@ -633,4 +708,7 @@ ORACLES = {
     "stream_games_upsert": INGEST_GAMES_SQL,
     "stream_player_stats": INGEST_PLAYERS_SQL,
     "stream_odds": INGEST_ODDS_SQL,
+    "model_frame": MODEL_FRAME_SQL,
+    "prepare_features": PREPARE_FEATURES_SQL,
+    "team_states": TEAM_STATES_SQL,
 }
