@@ -627,7 +627,7 @@ SELECT m.test_season, m.feature, CAST(m.n_train AS BIGINT) AS n_train, CAST(m.n_
 FROM med m JOIN tr t ON t.test_season = m.test_season AND t.feature = m.feature
 GROUP BY m.test_season, m.feature, m.n_train, m.n_missing, m.median"""
 
-TEAM_STATES_SQL = _with(GAMES_CTE, FORM_CTE, ELO_CTE) + """,
+TEAM_STATES_CTE = """
 sides AS (
   SELECT e.home_team_id AS team_id, e.home_elo_post AS elo, g.game_date, g.game_id
   FROM elo e JOIN games g USING (game_id)
@@ -652,10 +652,100 @@ st AS (
          l.season, l.game_date AS last_game_date
   FROM tl t JOIN latest l ON l.team_id = t.team_id
   GROUP BY t.team_id, l.season, l.game_date
-)
-SELECT st.team_id, f.elo, st.roll_pdiff_5, st.roll_pdiff_10, st.win_pct_std, st.season, st.last_game_date
-FROM st LEFT JOIN final f ON f.team_id = st.team_id"""
+),
+team_states AS (
+  SELECT st.team_id, f.elo, st.roll_pdiff_5, st.roll_pdiff_10, st.win_pct_std, st.season, st.last_game_date
+  FROM st LEFT JOIN final f ON f.team_id = st.team_id
+)"""
+
+TEAM_STATES_SQL = _with(GAMES_CTE, FORM_CTE, ELO_CTE, TEAM_STATES_CTE) + "SELECT * FROM team_states"
+
+CURRENT_ROSTER_CTE = """
+current_roster AS (
+  SELECT team_id, lineup_strength FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date DESC, game_id DESC) AS rn FROM lineups
+  ) WHERE rn = 1
+)"""
+
+MATCHUP_FEATURES_CTE = """
+pairing AS (
+  SELECT m.pairing_id, m.home_team_id, m.away_team_id, m.home_rest_days AS h_rest, m.away_rest_days AS a_rest,
+         CASE WHEN m.home_team_id = m.away_team_id THEN 'same_team'
+              WHEN h.team_id IS NULL OR a.team_id IS NULL THEN 'unknown_team' END AS reason,
+         h.elo AS h_elo, h.roll_pdiff_5 AS h_r5, h.roll_pdiff_10 AS h_r10, h.win_pct_std AS h_w,
+         a.elo AS a_elo, a.roll_pdiff_5 AS a_r5, a.roll_pdiff_10 AS a_r10, a.win_pct_std AS a_w,
+         hr.lineup_strength AS h_roster, ar.lineup_strength AS a_roster
+  FROM matchups m
+  LEFT JOIN team_states h ON h.team_id = m.home_team_id
+  LEFT JOIN team_states a ON a.team_id = m.away_team_id
+  LEFT JOIN current_roster hr ON hr.team_id = m.home_team_id
+  LEFT JOIN current_roster ar ON ar.team_id = m.away_team_id
+),
+matchup_features AS (
+  SELECT pairing_id, home_team_id, away_team_id, reason,
+    CASE WHEN reason IS NULL THEN h_elo END AS home_elo,
+    CASE WHEN reason IS NULL THEN a_elo END AS away_elo,
+    CASE WHEN reason IS NULL THEN CAST(coalesce(h_rest, 2) AS INTEGER) END AS home_rest_days,
+    CASE WHEN reason IS NULL THEN CASE WHEN coalesce(h_rest, 2) = 1 THEN 1.0 ELSE 0.0 END::DOUBLE END AS home_is_b2b,
+    CASE WHEN reason IS NULL THEN 3.0::DOUBLE END AS home_games_last_7,
+    CASE WHEN reason IS NULL THEN h_r5 END AS home_roll_pdiff_5,
+    CASE WHEN reason IS NULL THEN h_r10 END AS home_roll_pdiff_10,
+    CASE WHEN reason IS NULL THEN h_w END AS home_win_pct_std,
+    CASE WHEN reason IS NULL THEN CAST(coalesce(a_rest, 2) AS INTEGER) END AS away_rest_days,
+    CASE WHEN reason IS NULL THEN CASE WHEN coalesce(a_rest, 2) = 1 THEN 1.0 ELSE 0.0 END::DOUBLE END AS away_is_b2b,
+    CASE WHEN reason IS NULL THEN 3.0::DOUBLE END AS away_games_last_7,
+    CASE WHEN reason IS NULL THEN a_r5 END AS away_roll_pdiff_5,
+    CASE WHEN reason IS NULL THEN a_r10 END AS away_roll_pdiff_10,
+    CASE WHEN reason IS NULL THEN a_w END AS away_win_pct_std,
+    CASE WHEN reason IS NULL THEN h_roster END AS home_roster_strength,
+    CASE WHEN reason IS NULL THEN a_roster END AS away_roster_strength
+  FROM pairing
+)"""
+
+_MATCHUP_BASE = _with(GAMES_CTE, FORM_CTE, PLAYERS_CTE, ROSTER_CTE, ELO_CTE, TEAM_STATES_CTE, CURRENT_ROSTER_CTE,
+                      MATCHUP_FEATURES_CTE)
 
+MATCHUP_FEATURES_SQL = _MATCHUP_BASE + "SELECT * FROM matchup_features"
+
+MATCHUP_ELO_SQL = _MATCHUP_BASE + """
+SELECT pairing_id, reason,
+       CASE WHEN reason IS NULL THEN 1.0 / (1.0 + power(10.0, (away_elo - (home_elo + 60.0)) / 400.0)) END AS p_elo
+FROM matchup_features"""
+
+SWEEP_GRID = [0.0, 50.0, 60.0, 75.0, 100.0, 125.0]
+
+
+def _sweep_elo(i: int, home_adv: float) -> str:
+    """The win/loss Elo replay at one home bonus, with its CTE names suffixed by ``i``."""
+    return (
+        _elo_cte(home_adv=repr(home_adv), use_mov=False)
+        .replace("elo_in AS (", f"elo_in_{i} AS (")
+        .replace("JOIN elo_in g", f"JOIN elo_in_{i} g")
+        .replace("ledger AS (", f"ledger_{i} AS (")
+        .replace("FROM ledger r", f"FROM ledger_{i} r")
+        .replace("FROM ledger WHERE", f"FROM ledger_{i} WHERE")
+        .replace("\nelo AS (", f"\nelo_{i} AS (")
+    )
+
+
+ELO_SWEEP_SQL = _with(GAMES_CTE, *[_sweep_elo(i, x) for i, x in enumerate(SWEEP_GRID)]) + """,
+last3 AS (SELECT season FROM (SELECT DISTINCT season FROM games) ORDER BY season DESC LIMIT 3),
+sweep AS (
+""" + "\n  UNION ALL\n".join(
+    f"""  SELECT {x!r}::DOUBLE AS home_adv, g.home_win AS y,
+         least(greatest(e.expected, 1e-15), 1 - 1e-15) AS q, e.expected AS p
+  FROM elo_{i} e JOIN games g USING (game_id) WHERE g.season IN (SELECT season FROM last3)"""
+    for i, x in enumerate(SWEEP_GRID)
+) + """
+),
+scores AS (
+  SELECT home_adv, CAST(count(*) AS BIGINT) AS n, avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS log_loss,
+         avg((p - y) * (p - y)) AS brier, avg(CASE WHEN (p > 0.5) = (y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM sweep GROUP BY home_adv
+)
+SELECT home_adv, n, log_loss, brier, accuracy,
+       CAST(row_number() OVER (ORDER BY log_loss, home_adv) AS INTEGER) AS rank
+FROM scores"""
 
 ORACLES = {
     "ingest_games": INGEST_GAMES_SQL,
@@ -711,4 +801,7 @@ ORACLES = {
     "model_frame": MODEL_FRAME_SQL,
     "prepare_features": PREPARE_FEATURES_SQL,
     "team_states": TEAM_STATES_SQL,
+    "matchup_features": MATCHUP_FEATURES_SQL,
+    "matchup_elo": MATCHUP_ELO_SQL,
+    "elo_sweep": ELO_SWEEP_SQL,
 }
