@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import ingest, market, reports
 from courtcast.plans.inputs import Inputs
 from courtcast.sources import incremental, schemas, storage
+from courtcast.sources.tables import read_csv
 
 
 def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +183,13 @@ def resume_player_ingest(
     cuts = incremental.even_cuts(log, "loaded_at", n_batches)
     store = store or storage.run_dir(spark, "resume_player_ingest")
     return resume_player_ingest_job(spark, log, store, cuts, refresh)
+
+
+def ingest_odds_csv(spark: SparkSession, quotes_path: str, home_flags_path: str) -> DataFrame:
+    """Consensus odds from a quote feed and home-flag file landed as CSV with header rows.
+
+    Columns are bound by header name, so their order may differ and extra columns are ignored.
+    """
+    quotes = read_csv(spark, quotes_path, "quotes")
+    flags = read_csv(spark, home_flags_path, "home_flags")
+    return market.consensus_odds(quotes, flags)
