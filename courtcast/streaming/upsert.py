@@ -12,7 +12,8 @@ deleted therefore still has a partition to overwrite, so deletions take effect
 without the job ever removing a folder itself. Readers drop the markers.
 
 The bucket count bounds how many distinct bucket ids a batch can touch, so the
-touched list that reaches the driver has a proven size limit.
+touched list that reaches the driver has a proven size limit. Buckets are hashed
+from blocks of consecutive ids, so a feed of recent games rewrites few buckets.
 """
 
 from __future__ import annotations
@@ -30,9 +31,25 @@ BUCKET = "bucket"
 MARKER = "is_marker"
 
 
-def bucket_of(columns: Sequence[str], buckets: int) -> Column:
-    """Hash bucket in [0, buckets) of the given key columns."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+# Consecutive numeric ids per block: a block always falls in one bucket.
+ID_BLOCK = 1024
+
+
+def bucket_of(columns: Sequence[str], buckets: int, id_block: int | None = ID_BLOCK) -> Column:
+    """Bucket in [0, buckets) of the given key columns.
+
+    With one key column and ``id_block``, ids are first grouped into blocks of
+    ``id_block`` consecutive numbers (text that is not a number stays its own block) and
+    the block is hashed. Feeds that hand out ids in time order then touch only the few
+    buckets of recent blocks per micro-batch instead of nearly all of them; any other id
+    scheme still spreads evenly. Correctness never depends on this choice.
+    """
+    cols = [F.col(c) for c in columns]
+    if id_block and len(cols) == 1:
+        block = F.floor(cols[0].try_cast("long") / F.lit(int(id_block))).cast("string")
+        key = F.coalesce(block, cols[0].cast("string"))
+        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
 class BucketedTable:
