@@ -1,9 +1,9 @@
 """Bookmaker markets: consensus odds per game and flat-stake bets against them.
 
 Consensus plan: valid quotes are summed per (game, book, priced team) before the
-join to home teams, so the hottest book or game collapses map-side; after the
-join the data is hash-partitioned by game_id, which also satisfies the final
-per-book and per-game aggregates, so there is no further exchange.
+join to home teams, so the hottest book or game collapses map-side. When the join
+shuffles (large inputs) its output is hash-partitioned by game_id, which also
+satisfies the per-book and per-game aggregates, so they add no exchange.
 """
 
 from __future__ import annotations

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtcast.operators import ingest, market, reports
 from courtcast.plans.inputs import Inputs
@@ -121,10 +120,6 @@ def market_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_payouts(Inputs(spark, data_dir).odds)
 
 
-def latest_loaded_at(df: DataFrame):
-    return df.agg(F.max("loaded_at")).first()[0]
-
-
 def resume_game_ingest(
     spark: SparkSession,
     team_log: DataFrame,

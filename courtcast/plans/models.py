@@ -54,6 +54,10 @@ class WalkForward:
 
     def __init__(self, spark: SparkSession, data_dir: str, min_train: int = 3, features: list[str] | None = None):
         self.spark = spark
+        # Boosted trees checkpoint their running predictions every few iterations (a
+        # 400-tree lineage is otherwise replayed after a lost executor); point that at the
+        # shared folder.
+        storage.ensure_checkpoint_dir(spark)
         self.t = Inputs(spark, data_dir)
         self.min_train = min_train
         self.features = list(features or FEATURES)
