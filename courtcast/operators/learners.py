@@ -40,6 +40,9 @@ BOOSTED_PARAMS = dict(
 )
 
 
+# Equal-width bins used to narrow an exact median down to the values around the middle ranks.
+MEDIAN_BINS = 4096
+
 # Training rows per task for fitted learners: enough work per task to outweigh the per-job cost.
 ROWS_PER_TASK = 1_000_000
 
@@ -59,9 +62,8 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
     """Imputation and scaling statistics per (group, feature) over the group's seasons.
 
     ``groups`` maps ``test_season`` (any group label) to the seasons it trains on.
-    median is exact (mean of the two middle values for an even count), found from
-    value counts cumulated in value order; mean and std (population) are of the
-    values after NULLs are replaced by the median.
+    median is exact (mean of the two middle values for an even count); mean and std
+    (population) are of the values after NULLs are replaced by the median.
     """
     vals = feature_values(frame, features)
     per_season = vals.groupBy("season", "feature").agg(
@@ -81,17 +83,7 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
         F.sum("s2").alias("s2"),
     )
     vc = g.join(counts, "season").groupBy("test_season", "feature", "value").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy("test_season", "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = vc.select("*", F.sum("c").over(w).alias("upto"), F.sum("c").over(Window.partitionBy("test_season", "feature")).alias("m"))
-    lo = F.floor((F.col("m") + 1) / 2)
-    hi = F.floor(F.col("m") / 2) + 1
-
-    def covers(pos):
-        return (F.col("upto") - F.col("c") < pos) & (F.col("upto") >= pos)
-
-    med = cum.groupBy("test_season", "feature").agg(
-        ((F.max(F.when(covers(lo), F.col("value"))) + F.max(F.when(covers(hi), F.col("value")))) / 2).alias("median")
-    )
+    med = exact_medians(vc, ["test_season", "feature"])
     out = sums.join(med, ["test_season", "feature"], "left")
     n = F.col("n_train").cast("double")
     imputed_sum = F.coalesce(F.col("s1"), F.lit(0.0)) + F.col("n_missing") * F.col("median")
@@ -109,6 +101,44 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
     )
 
 
+def exact_medians(value_counts: DataFrame, group: list[str], bins: int = MEDIAN_BINS) -> DataFrame:
+    """Exact median per group from (group..., value, c) distinct-value counts.
+
+    A single window over all of a group's distinct values would put a continuous
+    feature's whole history in one task. Instead, values are first counted into
+    ``bins`` equal-width bins between the group's min and max. A small window over
+    the bin counts finds the one or two bins that hold the middle ranks, and only
+    those bins' values are ordered exactly.
+    """
+    rng = value_counts.groupBy(*group).agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("c").alias("m")
+    )
+    width = F.col("hi") - F.col("lo")
+    b = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("lo")) / width * F.lit(bins)), F.lit(bins - 1)))
+    binned = value_counts.join(rng, group).withColumn("bin", F.coalesce(b, F.lit(0)).cast("int"))
+    per_bin = binned.groupBy(*group, "bin").agg(F.sum("c").alias("cb"), F.first("m").alias("m"))
+    w_bins = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    lo_rank = F.floor((F.col("m") + 1) / 2)
+    hi_rank = F.floor(F.col("m") / 2) + 1
+
+    def covers(upto, count, rank):
+        return (F.col(upto) - F.col(count) < rank) & (F.col(upto) >= rank)
+
+    cum_bins = per_bin.select("*", F.sum("cb").over(w_bins).alias("upto_bin"))
+    needed = cum_bins.filter(covers("upto_bin", "cb", lo_rank) | covers("upto_bin", "cb", hi_rank)).select(
+        *group, "bin", (F.col("upto_bin") - F.col("cb")).alias("before")
+    )
+    middle = binned.join(needed, group + ["bin"])
+    w_vals = Window.partitionBy(*group, "bin").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = middle.select("*", (F.col("before") + F.sum("c").over(w_vals)).alias("upto"))
+    return cum.groupBy(*group).agg(
+        (
+            (F.max(F.when(covers("upto", "c", lo_rank), F.col("value")))
+             + F.max(F.when(covers("upto", "c", hi_rank), F.col("value")))) / 2
+        ).alias("median")
+    )
+
+
 def approx_feature_medians(frame: DataFrame, groups: DataFrame, accuracy: int = 1000,
                            features: list[str] = FEATURES) -> DataFrame:
     """Approximate medians per (group, feature): rank error at most n_values / accuracy."""

@@ -69,3 +69,23 @@ def test_attributions_add_up_to_the_margin(spark, toy, scratch):
     assert all(r.n == 3 and abs(r.total - r.margin) < 1e-6 for r in per_game)
     prob = scored.select(learners.positive_probability(scored).alias("p"), margin.alias("m")).collect()
     assert all(abs(r.p - 1 / (1 + np.exp(-r.m))) < 1e-9 for r in prob)
+
+
+def test_exact_medians_match_brute_force(spark):
+    import statistics
+
+    rng = random.Random(9)
+    groups = {
+        "even": [1.0, 2.0, 3.0, 10.0],
+        "odd_ties": [5.0, 5.0, 5.0, 1.0, 9.0],
+        "single": [7.5],
+        "skewed": [0.0] * 50 + [1e9] + [rng.random() for _ in range(25)],
+        "wide": [rng.gauss(0, 1) * 10 ** rng.randint(0, 6) for _ in range(301)],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    counts = spark.createDataFrame(rows, "g string, value double").groupBy("g", "value").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    got = {r.g: r.median for r in learners.exact_medians(counts, ["g"], bins=16).collect()}
+    for g, vs in groups.items():
+        assert got[g] == pytest.approx(statistics.median(vs), rel=1e-12, abs=1e-12), g
