@@ -190,18 +190,25 @@ class WalkForward:
     def boosted(self) -> DataFrame:
         return self.memo("boosted", self._fit_boosted)
 
+    def boosted_fold(self, test_season: str) -> DataFrame:
+        """Held-out boosted predictions of one fold; its model is kept for attributions."""
+
+        def build():
+            out, _ = self._boosted_fold(
+                self.train_rows(test_season), self.test_rows(test_season), model_key=test_season
+            )
+            return out.drop("label")
+
+        return self.memo(f"boosted_fold/{test_season}", build)
+
     def boosted_model(self, test_season: str):
         """The boosted model of the fold testing ``test_season`` (fitted on every earlier season)."""
-        self.boosted()
+        self.boosted_fold(test_season)
         return self._memo[f"boosted_model/{test_season}"]
 
     def _fit_boosted(self) -> DataFrame:
-        def fold(task):
-            _, test, _ = task
-            out, _ = self._boosted_fold(self.train_rows(test), self.test_rows(test), model_key=test)
-            return out.drop("label")
-
-        return self._predictions("boosted", learners.run_folds(self.plan, fold))
+        parts = learners.run_folds(self.plan, lambda task: self.boosted_fold(task[1]))
+        return self._predictions("boosted", parts)
 
     def calibrated(self, method: str = "isotonic") -> DataFrame:
         if method not in ("isotonic", "sigmoid"):
