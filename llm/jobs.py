@@ -7,10 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import decontamination, line_dedup, packing, simhash, toxicity
+from llm import decontamination, line_dedup, packing, simhash, toxicity, url_filter, vector_search, warc
 from llm.tables import read
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Verdicts on web addresses: host, path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 #: A document counts as toxic from this score on.
 TOXIC_SCORE = 0.3
 
@@ -53,3 +61,19 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without lines that an earlier line repeats or nearly repeats."""
     return line_dedup.dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's address, with the rule that gave it."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), rules)
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return vector_search.search(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives say about every page after it was written to them."""
+    return warc.archive_round_trip(read(spark, data_dir, "pages"))
