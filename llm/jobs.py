@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import decontamination, line_dedup, packing, simhash, toxicity, url_filter, vector_search, warc
+from llm import decontamination, html_text, line_dedup, packing, simhash, toxicity, url_filter, vector_search, warc
 from llm.tables import read
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -77,3 +77,10 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archives say about every page after it was written to them."""
     return warc.archive_round_trip(read(spark, data_dir, "pages"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    text = html_text.main_text(F.col("html"), html_text.learn())
+    found = read(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
