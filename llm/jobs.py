@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import decontamination, html_text, line_dedup, packing, simhash, toxicity, url_filter, vector_search, warc
+from llm import decontamination, html_text, line_dedup, packing, repeats, simhash, toxicity, url_filter, vector_search, warc
 from llm.tables import read
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -84,3 +84,12 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     text = html_text.main_text(F.col("html"), html_text.learn())
     found = read(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
+    found = repeats.remove_repeats(read(spark, data_dir, "documents"), length=400, keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
