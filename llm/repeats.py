@@ -149,7 +149,7 @@ def _crowded_cells(kinds: DataFrame) -> DataFrame:
 def _matches(documents: DataFrame, kinds: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated starts (key, kind, low, high) within segments that differ from others under their anchor."""
     own = kinds.groupBy("place.row_key").agg(F.collect_list(F.struct("key", "kind", "place", "last")).alias("wanted"))
-    own = join_side(written(own, "repeats-wanted"), 400)
+    own = written(own, "repeats-wanted")
     cut = lambda w: F.struct(
         w["key"].alias("key"), w["kind"].alias("kind"), w["place"].alias("place"),
         F.substring(F.col("bytes"), w["place"]["first"] + 1, w["last"] - w["place"]["first"] + length).alias("text"),
@@ -214,7 +214,6 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     gone = whole.select("place.row_key", first.alias("low"), (F.col("last") + length).alias("high"))
     gone = gone.union(partly.select("place.row_key", (first + F.col("low")).alias("low"), (first + F.col("high") + length).alias("high")))
     gone = written(gone.distinct().groupBy("row_key").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high")), "repeats-spans")
-    gone = join_side(gone, 64 + 8 * int(gone.agg(F.avg(F.size("low"))).first()[0] or 0))
 
     @F.pandas_udf("kept binary, spans array<struct<start int, end int>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
