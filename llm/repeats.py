@@ -36,6 +36,8 @@ GRAM = 128
 CHUNK_SEGMENTS = 2_048
 SHARD_SEGMENTS = 4_096
 BYTES_AT_ONCE = 1 << 22
+#: Text whose starts are sorted at once. A cell stays whole, so its size adds to this.
+SORTED_AT_ONCE = 1 << 20
 
 
 def _anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,10 +159,12 @@ def _matches(documents: DataFrame, kinds: DataFrame, length: int, keep_first: bo
     texts = documents.join(own, "row_key").dropDuplicates(["row_key"]).select(F.explode(F.transform("wanted", cut)).alias("s")).select("s.*")
     texts = texts.select("key", "kind", F.coalesce("place.doc_id", F.lit(-(1 << 63))).alias("doc"), "place.row_key", "place.first", "text")
     texts = _crowded_cells(written(texts, "repeats-texts"))
-    shards = max(1, -(-kinds.count() // SHARD_SEGMENTS))
+    shards = max(1, -(-texts.count() // SHARD_SEGMENTS))
 
     def search(parts: pd.DataFrame) -> pd.DataFrame:
-        return repeated_starts(parts, length, keep_first)
+        size = parts["text"].str.len().groupby(parts["cell"]).sum()
+        batch = parts["cell"].map(size.cumsum() // SORTED_AT_ONCE)
+        return pd.concat([repeated_starts(b, length, keep_first) for _, b in parts.groupby(batch)])
 
     shard = F.pmod(F.xxhash64("cell"), F.lit(shards)).alias("shard")
     return texts.withColumn("shard", shard).groupBy("shard").applyInPandas(search, "key bigint, kind bigint, low int, high int")
