@@ -42,12 +42,12 @@ class Settings:
 
     max_toxic: int = 3_000
     max_unlabelled: int = 6_000
-    min_toxic_documents: int = 3
+    min_toxic_documents: int = 4
     min_lift: float = 3.0
     min_surplus: float = 5.0
     classifiers: int = 3
-    epochs: int = 40
-    batches: int = 8
+    share: float = 0.8
+    steps: int = 400
     learning_rate: float = 0.05
     l2: float = 1e-4
 
@@ -106,7 +106,7 @@ def _rows(texts: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, settings: Settings = Settings()) -> ToxicityModel:
-    """Fit the averaged classifiers.
+    """Fit the classifiers, each on a random share of the sample, and average them.
 
     ``prior`` is the share of toxic documents in the corpus. Without toxic examples the
     model scores every text with the prior.
@@ -116,7 +116,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, set
     none = ToxicityModel(np.array([], np.int32), np.array([], np.float64), base)
     if not toxic or not unlabelled or not sum(map(len, toxic)):
         return none
-    features = _select(toxic, unlabelled, settings)
+    # Copies of one toxic text say nothing new about its words.
+    features = _select(list({t.tobytes(): t for t in toxic}.values()), unlabelled, settings)
     if not len(features):
         return none
     n_t, n_u = len(toxic), len(unlabelled)
@@ -127,39 +128,28 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, set
         rng = np.random.default_rng(seed)
         w = np.zeros(len(features) + 1)  # the intercept is last
         w[-1] = base
-        m, v, step = np.zeros_like(w), np.zeros_like(w), 0
-        for _ in range(settings.epochs):
-            parts = zip(
-                np.array_split(rng.permutation(n_t), settings.batches),
-                np.array_split(n_t + rng.permutation(n_u), settings.batches),
-            )
-            for t, u in parts:
-                if not len(t) or not len(u):
-                    continue
-                docs = np.concatenate([t, u])
-                sizes = starts[docs + 1] - starts[docs]
-                local = np.repeat(np.arange(len(docs)), sizes)
-                entry = np.arange(sizes.sum()) + np.repeat(starts[docs] - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
-                cols = col[entry]
-                z = np.bincount(local, w[cols], len(docs)) + w[-1]
-                p = _sigmoid(z)
-                zt, zu = z[: len(t)], z[len(t) :]
-                # Loss of toxic documents as "clean", and of the unlabelled as "clean".
-                hidden = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zt).mean()
-                g = np.zeros(len(docs))
-                if hidden >= 0:
-                    g[: len(t)] = (prior * (p[: len(t)] - 1) - prior * p[: len(t)]) / len(t)
-                    g[len(t) :] = p[len(t) :] / len(u)
-                else:  # the correction overshot: step back out of it
-                    g[: len(t)] = prior * p[: len(t)] / len(t)
-                    g[len(t) :] = -p[len(t) :] / len(u)
-                grad = np.bincount(cols, g[local], len(w))
-                grad[-1] = g.sum()
-                grad[:-1] += settings.l2 * w[:-1]
-                step += 1
-                m = 0.9 * m + 0.1 * grad
-                v = 0.999 * v + 0.001 * grad**2
-                w = w - settings.learning_rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        m, v = np.zeros_like(w), np.zeros_like(w)
+        t = rng.permutation(n_t)[: max(1, int(settings.share * n_t))]
+        u = n_t + rng.permutation(n_u)[: max(1, int(settings.share * n_u))]
+        docs = np.concatenate([t, u])
+        sizes = starts[docs + 1] - starts[docs]
+        local = np.repeat(np.arange(len(docs)), sizes)
+        cols = col[np.arange(sizes.sum()) + np.repeat(starts[docs] - np.r_[0, np.cumsum(sizes)[:-1]], sizes)]
+        for step in range(1, settings.steps + 1):
+            z = np.bincount(local, w[cols], len(docs)) + w[-1]
+            p, loss = _sigmoid(z), np.logaddexp(0, z)  # the loss of each text as "clean"
+            hidden = loss[len(t) :].mean() - prior * loss[: len(t)].mean()
+            if hidden >= 0:
+                g = np.r_[np.full(len(t), -prior / len(t)), p[len(t) :] / len(u)]
+            else:  # the correction overshot: step back out of it
+                g = np.r_[prior * p[: len(t)] / len(t), -p[len(t) :] / len(u)]
+            grad = np.bincount(cols, g[local], len(w))
+            grad[-1] = g.sum()
+            grad[:-1] += settings.l2 * w[:-1]
+            m = 0.9 * m + 0.1 * grad
+            v = 0.999 * v + 0.001 * grad**2
+            w = w - settings.learning_rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+            w[-1] = min(w[-1], base)  # a text without any marker is no likelier toxic than the corpus
         mean += w / settings.classifiers
     return ToxicityModel(features, mean[:-1], float(mean[-1]))
 
