@@ -97,9 +97,10 @@ def _flips(part: list[int], limit: int) -> list[int]:
 
 def plan_search(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[int, list[int]]]:
     """Parts to search, as (mask, flips), with the lowest estimated cost over ``total`` fingerprints."""
+    sample = sample if len(sample) else np.zeros(1, np.uint64)
     bits = ((sample[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(np.float64)
     best, plan = np.inf, []
-    pairs_in_all = total**2 / max(1, len(sample)) ** 2
+    pairs_in_all = (total / len(sample)) ** 2
     for count in PART_COUNTS:
         parts = _parts(bits, count)
         table = {0: (0.0, [])}  # limits spent so far: cost, chosen limits
