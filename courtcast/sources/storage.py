@@ -2,8 +2,7 @@
 
 Every written table goes under one folder that all executors can reach. The
 folder comes from the session's ``spark.checkpoint.dir`` (or the context's
-checkpoint directory, or else the session's table warehouse); the library never
-picks a machine-local temp folder itself. Each job run takes a new sub-folder, so
+checkpoint directory); the library never picks a folder itself. Each job run takes a new sub-folder, so
 reruns never clobber each other.
 """
 
@@ -18,16 +17,12 @@ from pyspark.sql.types import StructType
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and written tables.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint directory) comes first. A session
-    without one falls back to its table warehouse, the other folder a cluster names for
-    shared tables.
+    That is ``spark.checkpoint.dir``, or else the context's checkpoint directory. A session
+    without either is an error: any other folder might not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        root = f"{warehouse.rstrip('/')}/courtcast-shared" if warehouse else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
     session = builder.getOrCreate()
     # Tests set their own shared folder only when the session has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
