@@ -250,9 +250,8 @@ def player_quality_report(player_log: DataFrame, min_rows_per_game: float = 16.0
     )
 
 
-def require_ok(report: DataFrame, what: str) -> None:
-    """Strict mode: fail when any report row is not ok (the report has one row per league-season)."""
-    bad = report.filter(~F.col("ok")).select("league_id", "season").limit(20).collect()
+def require_ok(report: DataFrame, what: str, path: str) -> None:
+    """Strict mode: fail when any league-season of the report written to ``path`` is not ok."""
+    bad = report.filter(~F.col("ok")).count()
     if bad:
-        listed = ", ".join(f"{r.league_id}/{r.season}" for r in bad)
-        raise ValueError(f"{what} failed validation for league/season: {listed}")
+        raise ValueError(f"{what} failed validation for {bad} league-seasons; see the rows that are not ok in {path}")

@@ -10,9 +10,12 @@ from courtcast.sources import incremental, schemas, storage
 from courtcast.sources.tables import read_csv
 
 
-def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated games of the team log: one row per paired, scored, non-tied game."""
-    return Inputs(spark, data_dir).games
+def ingest_games(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Ingest the team log: quarantine, report and write; returns the written games.
+
+    A game is kept if it is paired, scored and not tied. ``strict`` fails on a report row that is not ok.
+    """
+    return run_game_ingest(spark, Inputs(spark, data_dir).team_log, storage.run_dir(spark, "ingest_games"), strict)
 
 
 def run_game_ingest(
@@ -28,12 +31,13 @@ def run_game_ingest(
     overwrite). The report, quarantine and games come from one classification.
     Returns the written games.
     """
-    classified = ingest.classify_games(team_log)
+    storage.write_parquet(ingest.classify_games(team_log), f"{out_dir}/classified")
+    classified = spark.read.parquet(f"{out_dir}/classified")
     report = ingest.game_quality_report(classified, expected_games)
     storage.write_parquet(report, f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
     if strict:
-        ingest.require_ok(report, "game ingest")
+        ingest.require_ok(report, "game ingest", f"{out_dir}/report")
     storage.write_parquet(ingest.quarantined_games(classified), f"{out_dir}/quarantine")
     games = ingest.games_from_classified(classified)
     storage.write_parquet(games, f"{out_dir}/games", ["season"], dynamic=True)
@@ -46,7 +50,7 @@ def run_player_ingest(spark: SparkSession, player_log: DataFrame, out_dir: str,
     storage.write_parquet(report, f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
     if strict:
-        ingest.require_ok(report, "player ingest")
+        ingest.require_ok(report, "player ingest", f"{out_dir}/report")
     storage.write_parquet(ingest.quarantined_players(player_log), f"{out_dir}/quarantine")
     stats = ingest.ingest_players(player_log)
     storage.write_parquet(stats, f"{out_dir}/player_stats", ["season"], dynamic=True)
@@ -62,24 +66,37 @@ def run_odds_ingest(spark: SparkSession, quotes: DataFrame, home_flags: DataFram
     return odds, spark.read.parquet(f"{out_dir}/coverage")
 
 
-def ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned player box scores, one row per (game_id, player_id)."""
-    return Inputs(spark, data_dir).players
+def ingest_players(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Ingest the player log: quarantine, report and write; returns the written rows, one per (game_id, player_id)."""
+    return run_player_ingest(spark, Inputs(spark, data_dir).player_log, storage.run_dir(spark, "ingest_players"), strict)
 
 
 def ingest_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One consensus market row per game with at least one valid quote."""
-    return Inputs(spark, data_dir).odds
+    """Write one consensus market row per game with a valid quote, and the coverage of games; returns the odds."""
+    t = Inputs(spark, data_dir)
+    odds, _ = run_odds_ingest(spark, t.raw("quotes"), t.raw("home_flags"), t.games, storage.run_dir(spark, "ingest_odds"))
+    return odds
+
+
+def _checked(spark: SparkSession, report: DataFrame, what: str, strict: bool) -> DataFrame:
+    """The report; in strict mode it is written first, and a row that is not ok fails the run."""
+    if not strict:
+        return report
+    path = storage.run_dir(spark, "validation")
+    storage.write_parquet(report, path)
+    report = storage.read_parquet(spark, path, report.schema)
+    ingest.require_ok(report, what, path)
+    return report
 
 
-def validate_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per league-season quality report of the team log."""
-    return ingest.game_quality_report(Inputs(spark, data_dir).classified)
+def validate_games(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Per league-season quality report of the team log. ``strict`` fails if a row is not ok."""
+    return _checked(spark, ingest.game_quality_report(Inputs(spark, data_dir).classified), "team log", strict)
 
 
-def validate_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per league-season quality report of the player log."""
-    return ingest.player_quality_report(Inputs(spark, data_dir).player_log)
+def validate_players(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Per league-season quality report of the player log. ``strict`` fails if a row is not ok."""
+    return _checked(spark, ingest.player_quality_report(Inputs(spark, data_dir).player_log), "player log", strict)
 
 
 def unpaired_games(spark: SparkSession, data_dir: str) -> DataFrame:
