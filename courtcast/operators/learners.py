@@ -29,29 +29,22 @@ from courtcast.sources.schemas import FEATURES
 # so a value below every real feature sends missing values to one side of each split.
 MISSING = -1.0e6
 
+# MLlib steps along twice the gradient of the log-odds, so half the step size gives a learning rate of
+# 0.05. It never shrinks the first tree.
 BOOSTED_PARAMS = dict(
     maxIter=400,
     maxDepth=4,
-    stepSize=0.05,
+    stepSize=0.025,
     subsamplingRate=0.8,
     featureSubsetStrategy="0.8",
     seed=20240601,
-    checkpointInterval=10,
+    checkpointInterval=50,
 )
 
 
 # Equal-width bins used to narrow an exact median down to the values around the middle ranks.
 MEDIAN_BINS = 4096
 
-# Training rows per task for fitted learners: enough work per task to outweigh the per-job cost.
-ROWS_PER_TASK = 1_000_000
-
-
-def sized(df: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``df`` coalesced to one partition per ``rows_per_task`` rows (never more partitions than it has)."""
-    return df.coalesce(max(1, math.ceil(max(n_rows, 1) / rows_per_task)))
-
-
 def feature_values(frame: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per (game, feature): season, feature name and value (NULL kept)."""
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
@@ -69,27 +62,37 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
     per_season = vals.groupBy("season", "feature").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.sum("value").alias("s1"),
-        F.sum(F.col("value") * F.col("value")).alias("s2"),
+        F.count("value").alias("k"),
+        F.avg("value").alias("m"),
+        F.var_pop("value").alias("v"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
     counts = vals.filter(F.col("value").isNotNull()).groupBy("season", "feature", "value").agg(
         F.count(F.lit(1)).alias("c")
     )
     g = F.broadcast(groups.select("test_season", "season"))
-    sums = g.join(per_season, "season").groupBy("test_season", "feature").agg(
+    # Central sums of the seasons are combined around the group's mean, which stays exact for nearly constant features.
+    seasons = g.join(per_season, "season")
+    group = Window.partitionBy("test_season", "feature")
+    centre = F.sum(F.col("k") * F.col("m")).over(group) / F.sum("k").over(group)
+    sums = seasons.withColumn("centre", centre).groupBy("test_season", "feature").agg(
         F.sum("n").alias("n_train"),
         F.sum("n_missing").alias("n_missing"),
-        F.sum("s1").alias("s1"),
-        F.sum("s2").alias("s2"),
+        F.sum("k").alias("k"),
+        F.first("centre").alias("centre"),
+        F.sum(F.col("k") * (F.col("v") + (F.col("m") - F.col("centre")) * (F.col("m") - F.col("centre")))).alias("spread"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
     vc = g.join(counts, "season").groupBy("test_season", "feature", "value").agg(F.sum("c").alias("c"))
     med = exact_medians(vc, ["test_season", "feature"])
     out = sums.join(med, ["test_season", "feature"], "left")
     n = F.col("n_train").cast("double")
-    imputed_sum = F.coalesce(F.col("s1"), F.lit(0.0)) + F.col("n_missing") * F.col("median")
-    imputed_sq = F.coalesce(F.col("s2"), F.lit(0.0)) + F.col("n_missing") * F.col("median") * F.col("median")
-    mean = imputed_sum / n
-    var = F.greatest(imputed_sq / n - mean * mean, F.lit(0.0))
+    missing, median, constant = F.col("n_missing"), F.col("median"), F.col("low") == F.col("high")
+    mean = F.when(constant, F.col("low")).otherwise((F.col("k") * F.col("centre") + missing * median) / n)
+    off = lambda c: (c - mean) * (c - mean)
+    var = (F.col("spread") + F.col("k") * off(F.col("centre")) + missing * off(median)) / n
     return out.select(
         "test_season",
         "feature",
@@ -97,7 +100,7 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
         F.col("n_missing").cast("long").alias("n_missing"),
         "median",
         F.when(F.col("median").isNotNull(), mean).alias("mean"),
-        F.when(F.col("median").isNotNull(), F.sqrt(var)).alias("std"),
+        F.when(F.col("median").isNotNull(), F.when(constant, F.lit(0.0)).otherwise(F.sqrt(var))).alias("std"),
     )
 
 
@@ -213,7 +216,7 @@ def fit_logistic(train: DataFrame, n_train: int, max_iter: int = 1000, c: float
         standardization=False,
         fitIntercept=True,
         maxIter=max_iter,
-        tol=1e-10,
+        tol=1e-8,
     )
     return lr.fit(train)
 
@@ -241,7 +244,7 @@ def fit_sigmoid(calib: DataFrame, n_calib: int, c: float = 1.0):
         regParam=1.0 / (c * max(n_calib, 1)),
         standardization=False,
         maxIter=1000,
-        tol=1e-10,
+        tol=1e-8,
     )
     return va, lr.fit(va.transform(calib))
 
