@@ -69,7 +69,7 @@ def _replay_batches(batches, keys, k, home_adv, scale, use_mov, initial, carry):
                 margin = abs(hp[i] - ap[i])
                 d = (rh + adv) - ra if y == 1 else ra - (rh + adv)
                 m = margin_multiplier(margin, d)
-            change = k * m * (y - e)
+            change = (k if not isinstance(k, str) else cols[k][i]) * m * (y - e)
             ratings[hk] = rh + change
             ratings[ak] = ra - change
             out["home_elo"][i] = rh
@@ -86,7 +86,7 @@ def _replay_batches(batches, keys, k, home_adv, scale, use_mov, initial, carry):
 
 def elo_ledger(
     games: DataFrame,
-    k: float = K_FACTOR,
+    k: float | str = K_FACTOR,
     home_adv: float | str = HOME_ADVANTAGE,
     use_mov: bool = True,
     scale: float = SCALE,
@@ -97,15 +97,14 @@ def elo_ledger(
 
     ``games`` needs game_id, game_date, league_id, home_team_id, away_team_id, home_win and,
     for margin weighting, home_pts and away_pts. ``by`` adds pool columns (for example a
-    parameter id or an audit cutoff); ``home_adv`` may name such a column. Ratings start at
+    parameter id or an audit cutoff); ``k`` and ``home_adv`` may name such columns. Ratings start at
     ``initial`` when a team is first seen and never reset between seasons.
     """
     by = list(by or [])
     pool = by + ["league_id"]
     carry = list(dict.fromkeys(pool + ["game_id", "game_date", "season", "home_team_id", "away_team_id", "home_win"]))
     need = list(carry)
-    if isinstance(home_adv, str) and home_adv not in need:
-        need.append(home_adv)
+    need += [c for c in (k, home_adv) if isinstance(c, str) and c not in need]
     score_cols = ["home_pts", "away_pts"] if use_mov and "home_pts" in games.columns else []
     narrow = games.select(*need, *score_cols)
     in_schema = {f.name: f for f in narrow.schema.fields}
@@ -117,7 +116,7 @@ def elo_ledger(
     mov = bool(score_cols)
 
     def replay(batches):
-        return _replay_batches(batches, pool, float(k), home_adv if isinstance(home_adv, str) else float(home_adv),
+        return _replay_batches(batches, pool, k if isinstance(k, str) else float(k), home_adv if isinstance(home_adv, str) else float(home_adv),
                                float(scale), mov, float(initial), carry)
 
     return ordered.mapInArrow(replay, out_schema)

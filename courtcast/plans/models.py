@@ -8,7 +8,8 @@ recomputing the feature plan), and shared by every fold and model of a run.
 from __future__ import annotations
 
 import threading
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -120,19 +121,11 @@ class WalkForward:
         return learners.collect_scalings(self.stats)
 
     def train_rows(self, test_season: str) -> DataFrame:
-        """A fold's training rows, in as few partitions as their size allows.
+        """A fold's training rows, in partitions that Spark sizes by their bytes.
 
-        Learners run several Spark jobs per iteration, so on a modest fold the task count,
-        not the data, sets the pace; large folds keep one partition per ``ROWS_PER_TASK`` rows.
+        MLlib samples rows by partition, so forecasts of tree models vary slightly with the layout.
         """
-        rows = labelled_rows(self.frame.filter(F.col("season") < test_season))
-        n = sum(c for season, c in self.season_sizes.items() if season < test_season)
-        return learners.sized(rows, n)
-
-    @cached_property
-    def season_sizes(self) -> dict:
-        """Games per season of the modelling table (one small row per season)."""
-        return {r.season: r["count"] for r in self.frame.groupBy("season").count().collect()}
+        return labelled_rows(self.frame.filter(F.col("season") < test_season)).hint("rebalance")
 
     def test_rows(self, test_season: str) -> DataFrame:
         return labelled_rows(self.frame.filter(F.col("season") == test_season))
@@ -252,6 +245,61 @@ class WalkForward:
         return self.t.elo_forecast(self.min_train).select(*PRED_COLUMNS)
 
 
+BaseModel = Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+
+
+def logistic_base(train: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit the logistic model, its imputation and scaling included, on labelled rows; returns its forecaster."""
+    seasons = train.select(F.lit("fold").alias("test_season"), "season").distinct()
+    scaling = learners.collect_scalings(learners.feature_stats(train, seasons))["fold"]
+    model = learners.fit_logistic(learners.scaled_inputs(train, scaling, keep=["label"]), train.count())
+
+    def forecast(rows: DataFrame) -> DataFrame:
+        scored = model.transform(learners.scaled_inputs(rows, scaling, keep=KEEP + ["label"]))
+        return scored.select("game_id", "season", "home_win", "label", learners.positive_probability(scored).alias("p_raw"))
+
+    return forecast
+
+
+def calibrated_predictions(wf: WalkForward, base: BaseModel) -> DataFrame:
+    """Walk-forward forecasts of any base model, as they are and after both calibrations.
+
+    ``base`` takes labelled training rows and returns a function from rows to game_id, season, home_win,
+    label and p_raw. Per fold it is fitted on the early training games only; the late ones fit the
+    calibration maps. If these have one outcome only, it is the calibrated forecast.
+    """
+
+    def fold(task):
+        _, test, _ = task
+        last = F.struct(*[F.lit(x).alias(n) for x, n in zip(wf.fit_cut[test], ("game_date", "game_id"))])
+        early = F.struct("game_date", "game_id") <= last
+        rows = wf.train_rows(test)
+        forecast = base(rows.filter(early))
+        late = storage.materialize(forecast(rows.filter(~early)).select("p_raw", "label"), wf.spark, "calibration_rows")
+        raw = forecast(wf.test_rows(test)).drop("label")
+        n, low, high = late.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if low == high:
+            return raw.withColumns({"p_sigmoid": F.lit(low), "p_isotonic": F.lit(low)})
+        assembler, sigmoid = learners.fit_sigmoid(late, n)
+        out = sigmoid.transform(assembler.transform(learners.fit_isotonic(late).transform(raw)))
+        p_sigmoid = learners.positive_probability(out, "cal_prob").alias("p_sigmoid")
+        return out.select("game_id", "season", "home_win", "p_raw", p_sigmoid, F.col("p_cal").alias("p_isotonic"))
+
+    parts = learners.run_folds(wf.plan, fold)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def calibrated_logistic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward logistic forecasts with both calibrations next to the raw probability."""
+    return calibrated_predictions(WalkForward.shared(spark, data_dir), logistic_base)
+
+
+def model_season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every model in every held-out season and over all, next to the base rate."""
+    preds = walk_forward_table(spark, WalkForward.shared(spark, data_dir))
+    return metrics.fold_scores(preds, by=["model"])
+
+
 def labelled_rows(df: DataFrame) -> DataFrame:
     return learners.labelled(df)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions import scoring
@@ -11,6 +11,7 @@ from courtcast.operators import elo, features, metrics, reports, serving
 from courtcast.plans.inputs import Inputs
 from courtcast.sources import storage
 
+SWEEP_K = [5.0, 10.0, 20.0, 40.0]
 SWEEP_HOME_ADV = [0.0, 50.0, 60.0, 75.0, 100.0, 125.0]
 
 
@@ -74,6 +75,28 @@ def elo_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo_sweep_scores(Inputs(spark, data_dir).games, SWEEP_HOME_ADV)
 
 
+def league_parameter_scores(games: DataFrame, ks: list[float], home_advs: list[float], use_mov: bool = True, last_seasons: int = 3) -> DataFrame:
+    """Elo forecast scores on each league's latest seasons, for every pair of update size and home bonus.
+
+    Every (pair, league) pool replays independently, so the grid adds tasks, not longer ones.
+    """
+    grid = F.array(*[F.struct(F.lit(float(k)).alias("k"), F.lit(float(h)).alias("home_adv")) for k in ks for h in home_advs])
+    fanned = games.select("*", F.explode(grid).alias("pair")).select("*", "pair.*").drop("pair")
+    ledger = elo.elo_ledger(fanned, k="k", home_adv="home_adv", use_mov=use_mov, by=["k", "home_adv"])
+    newest = Window.partitionBy("league_id").orderBy(F.desc("season"))
+    recent = games.select("league_id", "season").distinct().withColumn("age", F.row_number().over(newest))
+    recent = recent.filter(F.col("age") <= last_seasons).drop("age")
+    scored = ledger.join(recent, ["league_id", "season"], "left_semi").withColumnRenamed("expected", "p")
+    scores = scored.groupBy("league_id", "k", "home_adv").agg(*scoring.score_columns("home_win", "p", scoring.REPORT_EPS))
+    best = Window.partitionBy("league_id").orderBy("log_loss", "k", "home_adv")
+    return scores.select("league_id", "k", "home_adv", "n", "log_loss", "brier", "accuracy", F.row_number().over(best).alias("rank"))
+
+
+def elo_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which update size and home bonus forecast each league's last three seasons best."""
+    return league_parameter_scores(Inputs(spark, data_dir).games, SWEEP_K, SWEEP_HOME_ADV)
+
+
 def elo_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward Elo predictions of every held-out game."""
     return Inputs(spark, data_dir).elo_forecast()
