@@ -17,33 +17,33 @@ def games_df(spark, rows):
     return spark.createDataFrame(rows, schemas.GAMES)
 
 
-def three_games(spark, second_day=D(2023, 10, 27)):
+def three_games(spark, second_day=D(2021, 11, 5)):
     return games_df(
         spark,
         [
-            ("0001", D(2023, 10, 25), "2023-24", 1, 10, 20, 120, 105, 1),
-            ("0002", second_day, "2023-24", 1, 20, 10, 108, 100, 1),
-            ("0003", D(2023, 10, 29), "2023-24", 1, 10, 30, 110, 102, 1),
+            ("a1", D(2021, 11, 2), "2021-22", 1, 7, 8, 101, 96, 1),
+            ("a2", second_day, "2021-22", 1, 9, 7, 94, 99, 0),
+            ("a3", D(2021, 11, 9), "2021-22", 1, 8, 7, 110, 98, 1),
         ],
     )
 
 
-def team10(spark, games):
+def team7(spark, games):
     f = features.team_form(features.team_long(games))
-    rows = f.filter(F.col("team_id") == 10).orderBy("game_date", "game_id").collect()
+    rows = f.filter(F.col("team_id") == 7).orderBy("game_date", "game_id").collect()
     return [(r.rest_days, r.is_b2b, r.games_last_7, r.roll_pdiff_5, r.win_pct_std) for r in rows]
 
 
 def test_rest_and_form_going_into_each_game(spark):
-    assert team10(spark, three_games(spark)) == [
+    assert team7(spark, three_games(spark)) == [
         (None, None, 0.0, None, None),
-        (2, 0.0, 1.0, 15.0, 1.0),
-        (2, 0.0, 2.0, 3.5, 0.5),
+        (3, 0.0, 1.0, 5.0, 1.0),
+        (4, 0.0, 2.0, 5.0, 1.0),
     ]
 
 
 def test_back_to_back(spark):
-    got = team10(spark, three_games(spark, D(2023, 10, 26)))
+    got = team7(spark, three_games(spark, D(2021, 11, 3)))
     assert got[1][:2] == (1, 1.0)
 
 
@@ -74,20 +74,20 @@ def test_features_reset_each_season(spark):
 
 def test_win_loss_elo_one_loss_costs_ten_points(spark):
     g = spark.createDataFrame(
-        [("1", D(2023, 1, 1), "2022-23", 1, 1, 2, 1), ("2", D(2023, 1, 2), "2022-23", 1, 2, 3, 0)],
+        [("x", D(2021, 12, 5), "2021-22", 1, 4, 5, 0), ("y", D(2021, 12, 8), "2021-22", 1, 5, 6, 1)],
         "game_id string, game_date date, season string, league_id long, home_team_id long, "
         "away_team_id long, home_win int",
     )
     led = {r.game_id: r for r in elo.elo_ledger(g, home_adv=0.0, use_mov=False).collect()}
-    assert (led["1"].home_elo, led["1"].away_elo) == (1500.0, 1500.0)
-    assert (led["2"].home_elo, led["2"].away_elo) == (1490.0, 1500.0)
+    assert (led["x"].home_elo_post, led["x"].away_elo_post) == (1490.0, 1510.0)
+    assert (led["y"].home_elo, led["y"].away_elo) == (1510.0, 1500.0)
 
 
 def test_margin_weighted_first_game(spark):
-    led = elo.elo_ledger(three_games(spark)).filter(F.col("game_id") == "0001").first()
+    led = elo.elo_ledger(three_games(spark)).filter(F.col("game_id") == "a1").first()
     assert led.expected == pytest.approx(0.585499, abs=1e-6)
-    assert led.multiplier == pytest.approx(1.284681, abs=1e-6)
-    assert led.change == pytest.approx(10.650043, abs=1e-6)
+    assert led.multiplier == pytest.approx(0.671505, abs=1e-6)
+    assert led.change == pytest.approx(5.566797, abs=1e-6)
 
 
 def test_ratings_are_zero_sum_and_order_free(spark):
@@ -101,15 +101,14 @@ def test_ratings_are_zero_sum_and_order_free(spark):
 
 def test_roster_strength_needs_five_earlier_ratings(spark):
     rows = []
-    for i in range(8):
-        d = D(2023, 10, 25) + dt.timedelta(days=2 * i)
-        gid = f"{i:04d}"
-        rows.append((gid, d, "2023-24", 1, 10, 1, "p1", 36.0, 0, 0, 0, 10.0))
-        rows.append((gid, d, "2023-24", 1, 20, 3, "p3", 30.0, 0, 0, 0, -6.0))
+    for i in range(7):
+        d = D(2021, 11, 20) + dt.timedelta(days=3 * i)
+        rows.append((f"r{i}", d, "2021-22", 1, 21, 501, "long reserve", 28.0, 4, 2, 1, 8.0))
+        rows.append((f"r{i}", d, "2021-22", 1, 34, 502, "short starter", 33.0, 9, 5, 3, -3.0))
     ps = spark.createDataFrame(rows, schemas.PLAYER_STATS)
     ratings = roster.player_ratings(ps)
     rated = ratings.filter(F.col("rating").isNotNull()).agg(F.min("game_id")).first()[0]
-    assert rated == "0005"
+    assert rated == "r5"
     lineups = roster.lineup_strength(ratings)
     cur = {r.team_id: r.lineup_strength for r in roster.current_roster(lineups).collect()}
-    assert cur == {10: 10.0, 20: -6.0}
+    assert cur == {21: 8.0, 34: -3.0}

@@ -16,16 +16,16 @@ D = dt.date
 def four_games(spark):
     return spark.createDataFrame(
         [
-            ("0001", D(2023, 10, 25), "2023-24", 1, 10, 20, 120, 105, 1),
-            ("0002", D(2023, 10, 27), "2023-24", 1, 20, 10, 100, 108, 0),
-            ("0003", D(2023, 10, 29), "2023-24", 1, 10, 30, 110, 102, 1),
-            ("0004", D(2023, 10, 30), "2023-24", 1, 30, 10, 99, 101, 0),
+            ("g11", D(2022, 1, 3), "2021-22", 1, 41, 52, 97, 88, 1),
+            ("g12", D(2022, 1, 6), "2021-22", 1, 63, 41, 91, 95, 0),
+            ("g13", D(2022, 1, 7), "2021-22", 1, 52, 63, 104, 99, 1),
+            ("g14", D(2022, 1, 9), "2021-22", 1, 63, 52, 90, 96, 0),
         ],
         schemas.GAMES,
     )
 
 
-CUTS = [D(2023, 10, 25), D(2023, 10, 27), D(2023, 10, 29), D(2023, 10, 30)]
+CUTS = [D(2022, 1, 3), D(2022, 1, 6), D(2022, 1, 7), D(2022, 1, 9)]
 
 
 def test_honest_features_pass(spark):
@@ -35,11 +35,11 @@ def test_honest_features_pass(spark):
 
 
 def test_derived_values_of_the_last_game(spark):
-    r = frame.model_frame(four_games(spark)).filter(F.col("game_id") == "0004").first()
+    r = frame.model_frame(four_games(spark)).filter(F.col("game_id") == "g14").first()
     assert (r.home_rest_days, r.home_is_b2b, r.home_games_last_7, r.home_roll_pdiff_5, r.home_win_pct_std) == (
-        1, 1.0, 1.0, -8.0, 0.0)
-    assert (r.away_rest_days, r.away_is_b2b, r.away_games_last_7) == (1, 1.0, 3.0)
-    assert abs(r.away_roll_pdiff_5 - 31 / 3) < 1e-9 and r.away_win_pct_std == 1.0
+        2, 0.0, 2.0, -4.5, 0.0)
+    assert (r.away_rest_days, r.away_is_b2b, r.away_games_last_7) == (2, 0.0, 2.0)
+    assert r.away_roll_pdiff_5 == -2.0 and r.away_win_pct_std == 0.5
 
 
 def test_own_result_leak_is_caught(spark):
@@ -57,4 +57,4 @@ def test_future_leak_is_caught(spark):
     season_total = Window.partitionBy("season")
     leaky = frame.model_frame(g).withColumn("away_win_pct_std", F.avg("home_win").over(season_total))
     found = {(r.game_id, r.feature) for r in audit.leakage_audit(g, None, leaky, CUTS).collect()}
-    assert ("0001", "away_win_pct_std") in found
+    assert ("g11", "away_win_pct_std") in found

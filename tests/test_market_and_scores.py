@@ -87,12 +87,12 @@ def test_folds_never_train_on_the_future():
 
 
 def test_equal_frequency_curve(spark):
-    labels = [0, 0, 1, 1, 0, 1, 1, 1, 0, 1] * 5
-    ps = [0.05 + 0.9 * i / 49 for i in range(50)]
+    labels = [1, 0, 0, 0, 1, 1, 0, 1] * 5  # half of every eight neighbours are home wins
+    ps = [0.1 + 0.8 * i / 39 for i in range(40)]
     preds = spark.createDataFrame(
         [("m", f"g{i}", "s", y, p) for i, (y, p) in enumerate(zip(labels, ps))],
         "model string, game_id string, season string, home_win int, p double",
     )
     rows = metrics.reliability_quantile(preds, 5).collect()
     assert len(rows) == 5
-    assert all(r.n == 10 and r.observed == pytest.approx(0.6) for r in rows)
+    assert all(r.n == 8 and r.observed == pytest.approx(0.5) for r in rows)
