@@ -109,14 +109,13 @@ def quote_probabilities(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
 
 def odds_coverage(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Games with a market row, their share, and the mean market probability over all market rows."""
-    covered = games.select("game_id").join(odds.select("game_id"), "game_id", "left_semi")
-    g = games.agg(F.count(F.lit(1)).alias("n_games"))
-    c = covered.agg(F.count(F.lit(1)).alias("n_with_odds"))
-    m = odds.agg(F.avg("market_p_home").alias("mean_market_p_home"))
-    row_g = g.select(F.lit(1).alias("k"), "n_games")
-    row_c = c.select(F.lit(1).alias("k"), "n_with_odds")
-    row_m = m.select(F.lit(1).alias("k"), "mean_market_p_home")
-    out = row_g.join(row_c, "k").join(row_m, "k")
+    played = games.select("game_id", F.lit(1).alias("is_game"))
+    both = played.join(odds.select("game_id", "market_p_home", F.lit(1).alias("has_odds")), "game_id", "full")
+    out = both.agg(
+        F.count("is_game").alias("n_games"),
+        F.count_if(F.col("is_game").isNotNull() & F.col("has_odds").isNotNull()).alias("n_with_odds"),
+        F.avg("market_p_home").alias("mean_market_p_home"),
+    )
     return out.select(
         "n_games",
         "n_with_odds",

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from courtcast.functions import scoring
 from courtcast.functions.dates import season_label
+from courtcast.operators.ranking import numbered
 
 DISRUPTED_SEASONS = ["2011-12", "2019-20", "2020-21"]
 CONFIDENT = 0.3
+# Parts that a season's games are cut into when they are ranked by a value between 0 and 1.
+RANK_BINS = 1000
 
 
 def team_names(teams: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def season_report_card(graded: DataFrame) -> DataFrame:
 
 def game_receipts(graded: DataFrame) -> DataFrame:
     """Each season's games in date order with a readable result line and outcome labels."""
-    w = Window.partitionBy("season").orderBy(F.col("game_date").asc_nulls_last(), "game_id")
+    graded = numbered(graded, "season", F.coalesce("game_date", F.lit("9999-12-31").cast("date")), ["game_id"])
     result = F.concat_ws(
         " ",
         F.col("home"),
@@ -68,7 +71,7 @@ def game_receipts(graded: DataFrame) -> DataFrame:
     )
     return graded.select(
         "season",
-        F.row_number().over(w).alias("rank"),
+        "rank",
         "game_id",
         "game_date",
         result.alias("result"),
@@ -80,10 +83,10 @@ def game_receipts(graded: DataFrame) -> DataFrame:
 
 def confident_hits(graded: DataFrame, k: int | None = None) -> DataFrame:
     """Correct calls with confidence >= 0.3, most confident first within each season."""
-    w = Window.partitionBy("season").orderBy(F.desc("confidence"), "game_id")
     hits = graded.filter((F.col("confidence") >= CONFIDENT) & (F.col("correct") == 1))
+    hits = numbered(hits, "season", -F.floor(F.col("confidence") * RANK_BINS), [F.desc("confidence"), "game_id"])
     out = hits.select(
-        "season", F.row_number().over(w).alias("rank"), "game_id", "game_date", "home", "away", "p_home", "confidence"
+        "season", "rank", "game_id", "game_date", "home", "away", "p_home", "confidence"
     )
     return out if k is None else out.filter(F.col("rank") <= k)
 
@@ -91,10 +94,11 @@ def confident_hits(graded: DataFrame, k: int | None = None) -> DataFrame:
 def worst_misses(graded: DataFrame, k: int | None = None) -> DataFrame:
     """Games whose forecast was furthest from the result, per season."""
     surprise = F.abs(F.col("home_win") - F.col("p_home"))
-    w = Window.partitionBy("season").orderBy(F.desc("surprise"), "game_id")
-    out = graded.withColumn("surprise", surprise).select(
+    graded = graded.withColumn("surprise", surprise)
+    graded = numbered(graded, "season", -F.floor(F.col("surprise") * RANK_BINS), [F.desc("surprise"), "game_id"])
+    out = graded.select(
         "season",
-        F.row_number().over(w).alias("rank"),
+        "rank",
         "game_id",
         "game_date",
         "home",
