@@ -29,7 +29,7 @@ WORD = re.compile(r"\w+")
 HASHES = 64
 MULTIPLIERS = np.random.default_rng(1).integers(1 << 63, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SMALLEST_CLASS = 4
-CACHE_WORDS = 500_000
+CACHE_WORDS = 100_000
 #: Blocks whose minima are taken at once, and the size of the table that rules out most of them.
 AT_ONCE = 64
 TABLE = 1 << 20

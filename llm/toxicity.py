@@ -33,7 +33,8 @@ WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = (4, 5, 6)
 FEATURE_SPACE = 1 << 22
 #: A worker forgets its word cache at this size, so that its memory stays bounded.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 100_000
+TEXTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -156,12 +157,13 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, set
 
 def score_texts(model: ToxicityModel, texts: Iterable[str | None], known: dict[str, list[int]] | None = None) -> np.ndarray:
     """Probability of being toxic for each text; an empty text gets what the intercept gives."""
-    known = {} if known is None else known
-    feats = [text_features(t, known) for t in texts]
-    if not len(model.features) or not feats:
-        return np.full(len(feats), _sigmoid(np.array(model.intercept)))
-    row, col = _rows(feats, model.features)
-    return _sigmoid(np.bincount(row, model.weights[col], len(feats)) + model.intercept)
+    known, texts = {} if known is None else known, list(texts)
+    margin = np.full(len(texts), model.intercept)
+    for at in range(0, len(texts) if len(model.features) else 0, TEXTS_AT_ONCE):
+        feats = [text_features(t, known) for t in texts[at : at + TEXTS_AT_ONCE]]
+        row, col = _rows(feats, model.features)
+        margin[at : at + len(feats)] += np.bincount(row, model.weights[col], len(feats))
+    return _sigmoid(margin)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, s: Settings) -> tuple[list[np.ndarray], list[np.ndarray]]:
