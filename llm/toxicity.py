@@ -8,8 +8,9 @@ text as "clean", less the share of that loss that the toxic documents hidden in
 (the class prior) account for, held at zero or above so that the model cannot gain
 by overfitting the correction.
 
-Texts are described by their distinct words and the first letters of those words,
-hashed. Training runs in numpy on a bounded sample. Scoring is one pass over the
+Texts are described by their words and the first letters of those words, hashed. A feature
+weighs as much as the share of the text that it makes up, so one chance word in a long text says
+little. Training runs in numpy on a bounded sample. Scoring is one pass over the
 documents, with no shuffle.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,9 +34,12 @@ ship_by_value(__name__)
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = (4, 5, 6)
 FEATURE_SPACE = 1 << 22
+#: Share of a text's words from which on a feature counts in full.
+FULL_SHARE = 0.02
 #: A worker forgets its word cache at this size, so that its memory stays bounded.
 CACHE_WORDS = 100_000
 TEXTS_AT_ONCE = 256
+FEATURE = np.dtype([("feature", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -69,16 +74,22 @@ def word_features(word: str) -> list[int]:
 
 
 def text_features(text: str | None, known: dict[str, list[int]]) -> np.ndarray:
-    """Sorted distinct features of a text; ``known`` caches those of words."""
-    out: set[int] = set()
-    for word in set(WORD.findall((text or "").lower())):
-        found = known.get(word)
-        if found is None:
+    """Sorted distinct features of a text with their values (0 to 1); ``known`` caches those of words."""
+    words = WORD.findall((text or "").lower())
+    found, times = [], []
+    for word, n in Counter(words).items():
+        own = known.get(word)
+        if own is None:
             if len(known) >= CACHE_WORDS:
                 known.clear()
-            found = known[word] = word_features(word)
-        out.update(found)
-    return np.array(sorted(out), dtype=np.int32)
+            own = known[word] = word_features(word)
+        found += own
+        times += [n] * len(own)
+    feature, at = np.unique(np.array(found, np.int32), return_inverse=True)
+    out = np.empty(len(feature), FEATURE)
+    out["feature"] = feature
+    out["value"] = np.minimum(1, np.bincount(at, times, len(feature)) / (FULL_SHARE * max(1, len(words))))
+    return out
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -87,8 +98,8 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 def _select(toxic: list[np.ndarray], unlabelled: list[np.ndarray], s: Settings) -> np.ndarray:
     """Features clearly commoner in toxic documents than in the corpus."""
-    in_toxic, counts = np.unique(np.concatenate(toxic), return_counts=True)
-    corpus = np.bincount(np.concatenate([*unlabelled, in_toxic[:0]]), minlength=FEATURE_SPACE)[in_toxic]
+    in_toxic, counts = np.unique(np.concatenate(toxic)["feature"], return_counts=True)
+    corpus = np.bincount(np.concatenate(unlabelled)["feature"], minlength=FEATURE_SPACE)[in_toxic]
     rate = counts / len(toxic)
     usual = (corpus + 0.5) / (len(unlabelled) + 1.0)
     expected = usual * len(toxic)
@@ -97,13 +108,12 @@ def _select(toxic: list[np.ndarray], unlabelled: list[np.ndarray], s: Settings)
     return in_toxic[enough & (rate >= s.min_lift * usual) & (surplus >= s.min_surplus)]
 
 
-def _rows(texts: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of every selected feature that a text has."""
-    sizes = [len(t) for t in texts]
-    flat = np.concatenate([*texts, features[:0]])
-    at = np.searchsorted(features, flat)
-    hit = (at < len(features)) & (features[np.minimum(at, len(features) - 1)] == flat)
-    return np.repeat(np.arange(len(texts)), sizes)[hit], at[hit]
+def _rows(texts: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of every selected feature that a text has."""
+    flat = np.concatenate(texts)
+    at = np.searchsorted(features, flat["feature"])
+    hit = (at < len(features)) & (features[np.minimum(at, len(features) - 1)] == flat["feature"])
+    return np.repeat(np.arange(len(texts)), [len(t) for t in texts])[hit], at[hit], flat["value"][hit].astype(float)
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, settings: Settings = Settings()) -> ToxicityModel:
@@ -122,7 +132,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, set
     if not len(features):
         return none
     n_t, n_u = len(toxic), len(unlabelled)
-    row, col = _rows([*toxic, *unlabelled], features)
+    row, col, value = _rows([*toxic, *unlabelled], features)
     starts = np.searchsorted(row, np.arange(n_t + n_u + 1))
     mean = np.zeros(len(features) + 1)
     for seed in range(settings.classifiers):
@@ -135,16 +145,17 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, set
         docs = np.concatenate([t, u])
         sizes = starts[docs + 1] - starts[docs]
         local = np.repeat(np.arange(len(docs)), sizes)
-        cols = col[np.arange(sizes.sum()) + np.repeat(starts[docs] - np.r_[0, np.cumsum(sizes)[:-1]], sizes)]
+        at = np.arange(sizes.sum()) + np.repeat(starts[docs] - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+        cols, values = col[at], value[at]
         for step in range(1, settings.steps + 1):
-            z = np.bincount(local, w[cols], len(docs)) + w[-1]
+            z = np.bincount(local, w[cols] * values, len(docs)) + w[-1]
             p, loss = _sigmoid(z), np.logaddexp(0, z)  # the loss of each text as "clean"
             hidden = loss[len(t) :].mean() - prior * loss[: len(t)].mean()
             if hidden >= 0:
                 g = np.r_[np.full(len(t), -prior / len(t)), p[len(t) :] / len(u)]
             else:  # the correction overshot: step back out of it
                 g = np.r_[prior * p[: len(t)] / len(t), -p[len(t) :] / len(u)]
-            grad = np.bincount(cols, g[local], len(w))
+            grad = np.bincount(cols, g[local] * values, len(w))
             grad[-1] = g.sum()
             grad[:-1] += settings.l2 * w[:-1]
             m = 0.9 * m + 0.1 * grad
@@ -161,8 +172,8 @@ def score_texts(model: ToxicityModel, texts: Iterable[str | None], known: dict[s
     margin = np.full(len(texts), model.intercept)
     for at in range(0, len(texts) if len(model.features) else 0, TEXTS_AT_ONCE):
         feats = [text_features(t, known) for t in texts[at : at + TEXTS_AT_ONCE]]
-        row, col = _rows(feats, model.features)
-        margin[at : at + len(feats)] += np.bincount(row, model.weights[col], len(feats))
+        row, col, value = _rows(feats, model.features)
+        margin[at : at + len(feats)] += np.bincount(row, model.weights[col] * value, len(feats))
     return _sigmoid(margin)
 
 
@@ -181,7 +192,7 @@ def _sample(documents: DataFrame, labels: DataFrame, s: Settings) -> tuple[list[
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     rows = texts.mapInPandas(describe, "toxic boolean, features binary").collect()
-    of = lambda kind: [np.frombuffer(r.features, np.int32) for r in rows if r.toxic == kind]
+    of = lambda kind: [np.frombuffer(r.features, FEATURE) for r in rows if r.toxic == kind]
     return of(True), of(False)
 
 

@@ -44,3 +44,11 @@ def test_the_risk_stays_useful_with_hidden_toxic_texts():
     clean = [toxicity.text_features(" ".join(prose(i + 500, 9)), known) for i in range(200)]
     model = toxicity.fit(toxic[:30], clean + toxic[30:], prior=0.13)
     assert toxicity.score_texts(model, ["a vlarpo b"])[0] > 0.5 > toxicity.score_texts(model, ["a b", ""]).max()
+
+
+def test_one_chance_word_in_a_long_text_says_little():
+    toxic = [toxicity.text_features(f"vlarpo {' '.join(prose(i, 9))}", {}) for i in range(60)]
+    clean = [toxicity.text_features(" ".join(prose(i + 500, 9)), {}) for i in range(200)]
+    model = toxicity.fit(toxic, clean, prior=0.2)
+    short, long = toxicity.score_texts(model, ["vlarpo a b", "vlarpo " + " ".join(prose(9_999, 2_000))])
+    assert short > 0.5 and long < 0.3
