@@ -38,7 +38,6 @@ FEATURE_SPACE = 1 << 22
 FULL_SHARE = 0.02
 #: A worker forgets its word cache at this size, so that its memory stays bounded.
 CACHE_WORDS = 100_000
-TEXTS_AT_ONCE = 256
 FEATURE = np.dtype([("feature", np.int32), ("value", np.float32)])
 
 
@@ -167,14 +166,24 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, set
 
 
 def score_texts(model: ToxicityModel, texts: Iterable[str | None], known: dict[str, list[int]] | None = None) -> np.ndarray:
-    """Probability of being toxic for each text; an empty text gets what the intercept gives."""
-    known, texts = {} if known is None else known, list(texts)
-    margin = np.full(len(texts), model.intercept)
-    for at in range(0, len(texts) if len(model.features) else 0, TEXTS_AT_ONCE):
-        feats = [text_features(t, known) for t in texts[at : at + TEXTS_AT_ONCE]]
-        row, col, value = _rows(feats, model.features)
-        margin[at : at + len(feats)] += np.bincount(row, model.weights[col] * value, len(feats))
-    return _sigmoid(margin)
+    """Probability of being toxic for each text; an empty text gets what the intercept gives.
+
+    ``known`` caches, for each word, those of its features that the model uses.
+    """
+    known, margins = {} if known is None else known, []
+    weights = dict(zip(model.features.tolist(), model.weights.tolist()))
+    for text in texts:
+        words, times = WORD.findall((text or "").lower()), Counter()
+        for word, n in Counter(words).items():
+            own = known.get(word)
+            if own is None:
+                if len(known) >= CACHE_WORDS:
+                    known.clear()
+                own = known[word] = [f for f in word_features(word) if f in weights]
+            for f in own:
+                times[f] += n
+        margins.append(model.intercept + sum(weights[f] * min(1, n / (FULL_SHARE * len(words))) for f, n in times.items()))
+    return _sigmoid(np.array(margins, float))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, s: Settings) -> tuple[list[np.ndarray], list[np.ndarray]]:
