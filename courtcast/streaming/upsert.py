@@ -1,125 +1,62 @@
-"""Keyed upserts into Parquet tables, one micro-batch at a time.
+"""Keyed upserts into Parquet tables that only ever grow, merged when they are read.
 
-Parquet files are immutable, so a keyed table is partitioned by a hash bucket of
-its key. A micro-batch rewrites only the buckets its keys fall into: it reads
-those buckets, drops the rows whose key it replaces, adds its own rows, stages
-the result and writes it back with dynamic partition overwrite. Staging first is
-what lets a bucket be read and replaced by the same batch, and it makes the
-step idempotent: a replayed batch rebuilds the same buckets from the same input.
+A micro-batch appends the keys it changed, with their full current values, to a partition of its
+own. Its cost follows the batch, not the table, and no stored row is ever moved or removed. Readers
+take each key's row from the latest batch that has it. A batch that is stopped and replayed appends
+the same rows again, which changes nothing.
 
-Every rewritten bucket also gets one marker row. A bucket whose last row is
-deleted therefore still has a partition to overwrite, so deletions take effect
-without the job ever removing a folder itself. Readers drop the markers.
-
-The bucket count bounds how many distinct bucket ids a batch can touch, so the
-touched list that reaches the driver has a proven size limit. Buckets are hashed
-from blocks of consecutive ids, so a feed of recent games rewrites few buckets.
+``compact`` writes the latest rows as a snapshot. Readers then start from it and merge later batches only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from courtcast.sources.incremental import path_exists
-from courtcast.sources.storage import write_parquet
-
-BUCKET = "bucket"
-MARKER = "is_marker"
-
-
-# Consecutive numeric ids per block: a block always falls in one bucket.
-ID_BLOCK = 1024
-
-
-def bucket_of(columns: Sequence[str], buckets: int, id_block: int | None = ID_BLOCK) -> Column:
-    """Bucket in [0, buckets) of the given key columns.
 
-    With one key column and ``id_block``, ids are first grouped into blocks of
-    ``id_block`` consecutive numbers (text that is not a number stays its own block) and
-    the block is hashed. Feeds that hand out ids in time order then touch only the few
-    buckets of recent blocks per micro-batch instead of nearly all of them; any other id
-    scheme still spreads evenly. Correctness never depends on this choice.
-    """
-    cols = [F.col(c) for c in columns]
-    if id_block and len(cols) == 1:
-        block = F.floor(cols[0].try_cast("long") / F.lit(int(id_block))).cast("string")
-        key = F.coalesce(block, cols[0].cast("string"))
-        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+BATCH = "batch"
 
 
-class BucketedTable:
-    """A Parquet table keyed by ``key`` and partitioned by a hash bucket of ``bucket_by``.
+class ChangeTable:
+    """A table of ``schema`` keyed by ``key``, stored below ``path`` as batches of changed rows."""
 
-    ``bucket_by`` is a prefix of the key (for example the game id), so rows that must be
-    recomputed together always share a bucket.
-    """
+    def __init__(self, path: str, schema: StructType, key: Sequence[str]):
+        self.path, self.schema, self.key = path, schema, list(key)
 
-    def __init__(self, path: str, schema: StructType, key: Sequence[str], bucket_by: Sequence[str], buckets: int):
-        if buckets < 1:
-            raise ValueError("buckets must be positive")
-        self.path = path
-        self.schema = schema
-        self.key = list(key)
-        self.bucket_by = list(bucket_by)
-        self.buckets = buckets
+    def _stored(self, spark: SparkSession, part: str) -> DataFrame:
+        stored = StructType([*self.schema.fields, StructField(BATCH, LongType(), True)])
+        if not path_exists(spark, f"{self.path}/{part}"):
+            return spark.createDataFrame([], stored)
+        return spark.read.schema(stored).parquet(f"{self.path}/{part}")
 
-    @property
-    def stored_schema(self) -> StructType:
-        return StructType(
-            list(self.schema.fields)
-            + [StructField(MARKER, BooleanType(), True), StructField(BUCKET, IntegerType(), True)]
-        )
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace ``rows``, at most one for each key, as of micro-batch ``batch_id``."""
+        out = rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH))
+        out.write.mode("append").partitionBy(BATCH).parquet(f"{self.path}/changes")
 
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.bucket_by, self.buckets))
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.stored_schema)
-        return spark.read.schema(self.stored_schema).parquet(self.path)
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        """The row of the latest batch of each key, with that batch."""
+        changes, finished = self._stored(spark, "changes"), f"{self.path}/finished"
+        if path_exists(spark, finished):
+            last = spark.read.parquet(finished).agg(F.max(BATCH)).first()[0]
+            snapshot = self._stored(spark, f"snapshots/upto={last}")
+            changes = changes.where(F.col(BATCH) > last).unionByName(snapshot)
+        values = F.struct(*[c for c in self.schema.fieldNames() if c not in self.key])
+        return changes.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("r"), F.max(BATCH).alias(BATCH))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, without markers or bucket column."""
-        return self._stored(spark).filter(~F.col(MARKER)).select(*self.schema.fieldNames())
-
-    def rows_in(self, spark: SparkSession, buckets: list[int]) -> DataFrame:
-        """Rows of the listed buckets (partition-pruned), with their bucket column."""
-        stored = self._stored(spark).filter(F.col(BUCKET).isin(buckets) & ~F.col(MARKER))
-        return stored.select(*self.schema.fieldNames(), BUCKET)
-
-    def touched(self, bucketed: DataFrame) -> list[int]:
-        """Distinct bucket ids of a bucketed batch; at most ``buckets`` values."""
-        return sorted(r[0] for r in bucketed.select(BUCKET).distinct().collect())
-
-    def replace_buckets(self, spark: SparkSession, rows: DataFrame, buckets: list[int], staging: str) -> DataFrame:
-        """Make ``rows`` (with bucket column) the whole content of the listed buckets; returns the staged rows."""
-        markers = spark.range(len(buckets)).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.lit(True).alias(MARKER),
-            F.element_at(F.array(*[F.lit(b) for b in buckets]), (F.col("id") + 1).cast("int")).alias(BUCKET),
-        ) if buckets else None
-        body = rows.select(*self.schema.fieldNames(), F.lit(False).alias(MARKER), BUCKET)
-        out = body.unionByName(markers) if markers is not None else body
-        write_parquet(out, staging)
-        staged = spark.read.schema(self.stored_schema).parquet(staging)
-        write_parquet(staged, self.path, [BUCKET], dynamic=True)
-        return staged.filter(~F.col(MARKER)).select(*self.schema.fieldNames(), BUCKET)
-
-    def upsert(self, spark: SparkSession, updates: DataFrame, staging: str) -> tuple[DataFrame, list[int]]:
-        """Replace or insert ``updates`` by key; returns the touched buckets' new rows and their ids.
-
-        ``updates`` must hold at most one row per key.
-        """
-        upd = self.with_bucket(updates.select(*self.schema.fieldNames()))
-        write_parquet(upd, f"{staging}/updates")
-        upd = spark.read.parquet(f"{staging}/updates")
-        touched = self.touched(upd)
-        old = self.rows_in(spark, touched)
-        kept = old.join(upd.select(*self.key), self.key, "left_anti")
-        merged = kept.unionByName(upd)
-        return self.replace_buckets(spark, merged, touched, f"{staging}/merged"), touched
+        """The current rows, one for each key."""
+        return self._latest(spark).select(*self.key, "r.*").select(*self.schema.fieldNames())
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write a snapshot of the current rows. Call it between batches; it counts once it is complete."""
+        last = self._stored(spark, "changes").agg(F.max(BATCH)).first()[0]
+        if last is None:
+            return
+        latest = self._latest(spark).select(*self.key, "r.*", BATCH)
+        latest.write.mode("append").parquet(f"{self.path}/snapshots/upto={last}")
+        spark.range(1).select(F.lit(last).alias(BATCH)).write.mode("append").parquet(f"{self.path}/finished")

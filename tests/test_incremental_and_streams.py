@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 
 import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtcast.operators import ingest, market
 from courtcast.plans import ingest as ingest_jobs
 from courtcast.sources import incremental, schemas
 from courtcast.sources.tables import read_table
+from courtcast.streaming.upsert import ChangeTable
 from oracle_check import compare
 
 
@@ -82,12 +85,12 @@ def test_game_stream_in_pieces_with_restart_equals_batch(spark, small_dir, scrat
     from courtcast.streaming.ingest import GameUpserts, read_stream
 
     # Three files first, one file per micro-batch; then a restart from the checkpoint reads the rest.
-    job = GameUpserts(store, buckets=8)
+    job = GameUpserts(store)
     job.start(read_stream(spark, feed, "team_log", glob="team_log-00[0-2].parquet", max_files_per_trigger=1))
     job.start(read_stream(spark, feed, "team_log", glob="team_log-*.parquet", max_files_per_trigger=2))
-    got = job.games.read(spark)
+    got = job.games(spark)
     assert same_rows(got, ingest.ingest_games(log))
-    bad = {r.game_id for r in job.quarantine.read(spark).collect()}
+    bad = {r.game_id for r in job.quarantine(spark).collect()}
     expected_bad = {r.game_id for r in ingest.quarantined_games(ingest.classify_games(log)).collect()}
     assert bad == expected_bad
 
@@ -97,7 +100,7 @@ def test_player_stream_equals_batch(spark, small_dir, scratch):
     split_into_files(f"{small_dir}/player_log.parquet", scratch, "player_log", 4, seed=3)
     from courtcast.streaming.ingest import PlayerUpserts, read_stream
 
-    job = PlayerUpserts(f"{scratch}/p", buckets=8)
+    job = PlayerUpserts(f"{scratch}/p")
     job.start(read_stream(spark, f"{scratch}/feed", "player_log", glob="player_log-*.parquet", max_files_per_trigger=1))
     got = job.players.read(spark)
     assert same_rows(got, ingest.ingest_players(log))
@@ -111,12 +114,33 @@ def test_odds_stream_equals_batch(spark, small_dir, scratch):
     split_into_files(f"{small_dir}/quotes.parquet", scratch, "quotes", 4, seed=11)
     from courtcast.streaming.ingest import OddsUpserts, read_stream
 
-    job = OddsUpserts(f"{scratch}/o", flags, buckets=8)
+    job = OddsUpserts(f"{scratch}/o", flags)
     job.start(read_stream(spark, f"{scratch}/feed", "quotes", glob="quotes-*.parquet", max_files_per_trigger=1))
-    got = job.read(spark)
+    got = job.odds(spark)
     assert compare(got, as_pandas(market.consensus_odds(quotes, flags)), tol=1e-9, key=["game_id"]) == []
 
 
+def test_a_replayed_batch_and_a_snapshot_change_nothing(spark, scratch):
+    schema = StructType([StructField("id", LongType()), StructField("value", StringType())])
+    table = ChangeTable(f"{scratch}/t", schema, ["id"])
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    current = lambda: sorted((r.id or 0, r.value) for r in table.read(spark).collect())
+    table.compact(spark)
+    assert current() == []
+    table.upsert(batch((1, "a"), (2, "b"), (None, "n")), 0)
+    # Batch 1 stops after a part of its rows and is replayed as a whole.
+    table.upsert(batch((2, "c")), 1)
+    table.upsert(batch((2, "c"), (3, None)), 1)
+    expected = [(0, "n"), (1, "a"), (2, "c"), (3, None)]
+    assert current() == expected
+    table.compact(spark)
+    assert current() == expected
+    table.upsert(batch((1, None), (4, "d")), 2)
+    table.compact(spark)
+    assert current() == [(0, "n"), (1, None), (2, "c"), (3, None), (4, "d")]
+    assert len(glob.glob(f"{scratch}/t/changes/batch=2/*.parquet")) <= spark.sparkContext.defaultParallelism
+
+
 def test_refresh_that_leaves_no_games_empties_the_league_season(spark, scratch):
     import datetime as dt
 
