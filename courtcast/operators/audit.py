@@ -5,16 +5,22 @@ games dated c with their results flipped (label inverted, scores swapped), and
 player rows dated after c are removed. Every scenario is built in one plan with
 the cutoff added to every partition and join key; the features of the games
 dated c are then compared with the full build.
+
+Only ratings need all of history at every cutoff. Form reads one season, and a player's
+rating reads a fixed number of earlier appearances, so no other rows are copied to a cutoff.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.operators import frame
+from courtcast.operators import elo, frame
 from courtcast.sources.schemas import FEATURES
 
+#: Earlier appearances that a player's rating reads.
+APPEARANCES = 20
+
 
 def every_nth_date(games: DataFrame, step: int = 30) -> list:
     """Every ``step``-th distinct game date in date order, starting with the first (calendar-sized)."""
@@ -22,28 +28,34 @@ def every_nth_date(games: DataFrame, step: int = 30) -> list:
     return dates[::step]
 
 
-def _fan_out(df: DataFrame, cutoffs: list) -> DataFrame:
-    arr = F.array(*[F.lit(c) for c in cutoffs])
-    return df.select("*", F.explode(F.filter(arr, lambda c: c >= F.col("game_date"))).alias("cutoff"))
+def _fan_out(df: DataFrame, days: list, seasons: Column | None = None) -> DataFrame:
+    """Copy each row to the cutoffs that it may matter to: later ones, in one of its ``seasons`` if given.
+
+    ``days`` holds (cutoff, season) pairs; their number follows the calendar, not the games.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.lit(s).alias("season")) for c, s in days])
+    later = lambda d: d["cutoff"] >= F.col("game_date")
+    fits = later if seasons is None else lambda d: later(d) & F.array_contains(seasons, d["season"])
+    cutoffs = F.array_distinct(F.transform(F.filter(pairs, fits), lambda d: d["cutoff"]))
+    return df.select("*", F.explode(cutoffs).alias("cutoff"))
+
 
+def _season() -> Column:
+    return F.coalesce("season", F.lit(""))
 
-def truncated_inputs(games: DataFrame, players: DataFrame | None, cutoffs: list):
-    """Games and player rows for every cutoff, with the cutoff day's results flipped."""
-    g = _fan_out(games, cutoffs)
+
+def _flipped(games: DataFrame) -> DataFrame:
+    """Games with the results of each cutoff's own day turned round."""
     on_cut = F.col("game_date") == F.col("cutoff")
-    g = g.select(
-        "cutoff",
-        *[
-            F.when(on_cut, F.col("away_pts")).otherwise(F.col("home_pts")).alias("home_pts") if c == "home_pts"
-            else F.when(on_cut, F.col("home_pts")).otherwise(F.col("away_pts")).alias("away_pts") if c == "away_pts"
-            else F.when(on_cut, F.lit(1) - F.col("home_win")).otherwise(F.col("home_win")).alias("home_win")
-            if c == "home_win"
-            else F.col(c)
-            for c in games.columns
-        ],
-    )
-    p = _fan_out(players, cutoffs) if players is not None else None
-    return g, p
+    turned = {"home_pts": F.col("away_pts"), "away_pts": F.col("home_pts"), "home_win": F.lit(1) - F.col("home_win")}
+    return games.select(*[F.when(on_cut, turned[c]).otherwise(F.col(c)).alias(c) if c in turned else c for c in games.columns])
+
+
+def _recent(players: DataFrame, days: list) -> DataFrame:
+    """Player rows for every cutoff: those of its season and the appearances that their ratings read."""
+    ahead = Window.partitionBy("player_id").orderBy(F.col("game_date").asc_nulls_last(), "game_id").rowsBetween(0, APPEARANCES)
+    rows = players.withColumn("read_by", F.collect_set(_season()).over(ahead))
+    return _fan_out(rows, days, F.col("read_by")).drop("read_by")
 
 
 def _long_features(df: DataFrame, key: list[str]) -> DataFrame:
@@ -64,8 +76,12 @@ def leakage_audit(
         return full_frame.sparkSession.createDataFrame(
             [], "cutoff date, game_id string, feature string, full_value double, cut_value double"
         )
-    g, p = truncated_inputs(games, players, cuts)
-    cut = frame.model_frame(g, p, by=["cutoff"]).filter(F.col("game_date") == F.col("cutoff"))
+    days = games.where(F.col("game_date").isin(cuts)).select("game_date", _season()).distinct().collect()
+    days = sorted(tuple(r) for r in days) or [(c, "") for c in cuts]
+    ledger = elo.elo_ledger(_flipped(_fan_out(games, days)), by=["cutoff"])
+    season = _flipped(_fan_out(games, days, F.array(_season())))
+    recent = _recent(players, days) if players is not None else None
+    cut = frame.model_frame(season, recent, by=["cutoff"], ledger=ledger).filter(F.col("game_date") == F.col("cutoff"))
     cut_long = _long_features(cut, ["cutoff", "game_id"]).withColumnRenamed("value", "cut_value")
     full = full_frame.filter(F.col("game_date").isin(cuts)).withColumn("cutoff", F.col("game_date"))
     full_long = _long_features(full, ["cutoff", "game_id"]).withColumnRenamed("value", "full_value")
