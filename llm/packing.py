@@ -1,7 +1,8 @@
 """Training sequences of a fixed length, filled with documents that resemble each other.
 
 Documents are tokenized once. Full windows of a long document become sequences of their own;
-only its last part needs company. These parts are dealt to shards of bounded size. In each
+only its last part needs company. These parts are sorted by their heaviest BM25 tokens, so that similar
+ones stand together however large the corpus is, and are cut into shards of bounded size. In each
 shard a BM25 inverted index returns, for a seed, the unused parts that share its rare tokens, and
 they fill the seed's window in that order. The last one is cut where the window ends, and the
 rest of it is used later. What remains of a shard is cut into lengths of powers of two, which
@@ -30,6 +31,10 @@ ship_by_value(__name__)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 SHARD_TOKENS = 1 << 18
+#: Shards that one task packs, one after the other.
+TASK_SHARDS = 8
+#: Tokens of a part that decide its place; later ones matter only where many parts share the first.
+KEY_TOKENS = 8
 K1, B = 1.2, 0.75
 PIECE = "doc string, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -103,6 +108,24 @@ def _frequencies(parts: DataFrame) -> np.ndarray:
     return out
 
 
+def _weights(token: np.ndarray, times: np.ndarray, length: np.ndarray | int, frequency: np.ndarray, corpus: int, mean_length: float) -> np.ndarray:
+    """BM25 weights of tokens that occur so many times in parts of such length."""
+    idf = np.log1p((corpus - frequency[token] + 0.5) / (frequency[token] + 0.5))
+    return idf * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_length))
+
+
+def content_key(part: np.ndarray, least: float, frequency: np.ndarray, corpus: int, mean_length: float) -> bytes:
+    """The heaviest tokens of a part, heaviest first, as bytes that sort like them.
+
+    Tokens in fewer than ``least`` parts are left out: such parts can't fill a window.
+    """
+    token, times = np.unique(part, return_counts=True)
+    common = frequency[token] >= least
+    token, times = token[common], times[common]
+    weight = _weights(token, times, len(part), frequency, corpus, mean_length)
+    return token[np.argsort(-weight, kind="stable")[:KEY_TOKENS]].astype(">u4").tobytes()
+
+
 class Neighbours:
     """BM25 inverted index over the parts of one shard."""
 
@@ -113,8 +136,7 @@ class Neighbours:
         times = np.concatenate([c for _, c in terms]).astype(float)
         part = np.repeat(np.arange(len(parts)), [len(t) for t in self.terms])
         length = np.array([len(p) for p in parts], float)[part]
-        idf = np.log1p((corpus - frequency[token] + 0.5) / (frequency[token] + 0.5))
-        weight = idf * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_length))
+        weight = _weights(token, times, length, frequency, corpus, mean_length)
         order = np.argsort(token, kind="stable")
         self.part, self.weight = part[order], weight[order]
         self.first = np.searchsorted(token[order], np.arange(len(frequency) + 1))
@@ -167,13 +189,18 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 1024, end_id: int
     full, parts = pieces.where("offset is not null"), pieces.where("offset is null")
     corpus, tokens = parts.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     frequency = _frequencies(parts)
+    mean_length = tokens / max(1, corpus)
     shards = max(1, -(-tokens // SHARD_TOKENS))
+    least = max(2, window / max(1, mean_length))
 
-    def pack_shard(b: pd.DataFrame) -> pd.DataFrame:
-        b = b.sort_values("sequence_id", ignore_index=True)
+    @F.pandas_udf("binary")
+    def key(ids: pd.Series, length: pd.Series) -> pd.Series:
+        return pd.Series([content_key(_unpacked(x, n), least, frequency, corpus, mean_length) for x, n in zip(ids, length)], dtype=object)
+
+    def pack_shard(b: pd.DataFrame, number: int) -> pd.DataFrame:
         ids = [_unpacked(x, n) for x, n in zip(b["ids"], b["length"])]
-        number, rows = (1 << 62) + (int(b["shard"].iloc[0]) << 24), []
-        for k, sequence in enumerate(fill_windows(ids, Neighbours(ids, frequency, corpus, tokens / corpus), window)):
+        rows = []
+        for k, sequence in enumerate(fill_windows(ids, Neighbours(ids, frequency, corpus, mean_length), window)):
             offset = 0
             for part, first, n in sequence:
                 own = ids[part][first : first + n]
@@ -181,7 +208,20 @@ def pack(documents: DataFrame, ranks_path: str, window: int = 1024, end_id: int
                 offset += n
         return pd.DataFrame(rows, columns=["doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    shard = F.pmod(F.xxhash64("sequence_id"), F.lit(shards)).alias("shard")
-    packed = parts.select("*", shard).groupBy("shard").applyInPandas(pack_shard, PIECE)
+    def pack_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Cut sorted parts into shards. The last shard has half to one and a half times the usual size, if there are enough parts."""
+        number, waiting = (1 << 62) + (TaskContext.get().partitionId() << 36), None
+        for b in batches:
+            waiting = b if waiting is None else pd.concat([waiting, b], ignore_index=True)
+            while waiting["length"].sum() >= 1.5 * SHARD_TOKENS:
+                size = int(np.searchsorted(waiting["length"].cumsum(), SHARD_TOKENS)) + 1
+                yield pack_shard(waiting[:size], number)
+                number, waiting = number + (1 << 24), waiting[size:].reset_index(drop=True)
+        if waiting is not None and len(waiting):
+            yield pack_shard(waiting, number)
+
+    place = ["key", "sequence_id"]  # the number splits parts with the same key
+    ordered = parts.withColumn("key", key("ids", "length")).repartitionByRange(-(-shards // TASK_SHARDS), *place).sortWithinPartitions(*place)
+    packed = ordered.drop("key").mapInPandas(pack_sorted, PIECE)
     doc_id = F.col("doc").cast(documents.schema["doc_id"].dataType).alias("doc_id")
     return full.union(packed).select(doc_id, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")

@@ -1,10 +1,12 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from llm import packing
 from llm.packing import Neighbours, fill_windows, pack
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -44,3 +46,20 @@ def test_a_window_is_filled_with_the_most_similar_parts():
     frequency = np.bincount(np.concatenate([np.unique(p) for p in parts]))
     windows = fill_windows(parts, Neighbours(parts, frequency, 4, 4.0), 8)
     assert [[p for p, _, _ in w] for w in windows] == [[0, 2], [1, 3]]
+
+
+def test_similar_documents_meet_in_a_corpus_of_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 11)
+    r = random.Random(3)
+    words = """river boat fish horse farm wheat piano song opera court judge law goal team match bread oven
+        butter planet star moon doctor nurse fever paint canvas museum train station ticket king queen castle
+        snow ice winter bank money loan school teacher lesson engine wheel motor forest tree leaf phone call
+        message cotton shirt dress coffee tea sugar island beach sand""".split()
+    # Made-up documents: 30 on each of 20 topics, which is their number modulo 20.
+    text = lambda topic: " ".join(r.choice(["the", "of", "and", *words[3 * topic : 3 * topic + 3]]) for _ in range(60))
+    docs = spark.createDataFrame([(i, text(i % 20)) for i in range(600)], "doc_id bigint, text string")
+    sequences = defaultdict(set)
+    for row in pack(docs.repartition(4), RANKS, window=512).collect():
+        sequences[row.sequence_id].add(row.doc_id)
+    alike = [a % 20 == b % 20 for docs in sequences.values() for a in docs for b in docs if a < b]
+    assert len(alike) > 500 and sum(alike) / len(alike) > 0.6
