@@ -1,15 +1,23 @@
 """Removal of repeated and nearly repeated lines, with the earliest one kept.
 
 Two lines are the same if their trimmed texts are equal. They are near copies if
-one edited word (changed, added or left out) turns one into the other and both have at
-least ``MIN_WORDS`` words. The work is a join on deletion neighbourhoods: each line
+few edited words (changed, added or left out) turn one into the other and both have at
+least ``MIN_WORDS`` words. One edit is allowed, and in longer lines one for every ``WORDS_PER_EDIT``
+words of the shorter line.
+
+For one edit, the work is a join on deletion neighbourhoods: each line
 emits one hashed key for every word it could lose. Lines within one edit meet under a
 common key. The keys hold the position of the lost word, so all lines under one key
 are one edit from each other or from the key's owner. Comparing with the earliest of
 them is therefore enough, and no list of pairs is built within a group.
 
 An edit leaves at least one half of a line untouched. Only lines that share a half with
-a different line therefore emit keys. Everything runs on built-in DataFrame functions.
+a different line therefore emit keys.
+
+Where more edits are allowed, they leave a run of ``RUN`` words or more untouched. Each line keeps the least hash
+of every such run's shingles, so two near copies share one, at nearly the same place. Lines that do are compared
+by their edit distance, first with the earliest candidate, and with the others only if that one differs too much.
+Everything runs on built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -20,6 +28,10 @@ from pyspark.sql import functions as F
 from llm.tables import join_side, written
 
 MIN_WORDS = 5
+WORDS_PER_EDIT = 20
+#: Two edits in 40 words leave 38, in three runs; the longest has 13 or more. Longer lines leave longer runs.
+RUN = 13
+SHINGLE = 7
 
 
 def _halves(line: Column, n: Column) -> Column:
@@ -69,6 +81,41 @@ def _edit_keys(lines: DataFrame) -> DataFrame:
     return word.select("line_key", "at", F.explode(rows).alias("k")).select("line_key", "at", "k.*")
 
 
+def _run_marks(line: Column, n: Column) -> Column:
+    """The least shingle hash of every run of a line that may have several edits, with the shingle's place."""
+    # Words and hashes are bound to names, so that they are computed once for a line, not for each of its words.
+    hashed = lambda words: F.transform(F.sequence(F.lit(1), n - SHINGLE + 1), lambda i: F.struct(F.xxhash64(F.slice(words, i, SHINGLE)).alias("mark"), i.alias("place")))
+    hashes = F.transform(F.array(F.split(line, " ", -1)), hashed)
+    runs = lambda h: F.array_distinct(F.transform(F.sequence(F.lit(1), n - RUN + 1), lambda i: F.array_min(F.slice(h, i, RUN - SHINGLE + 1))))
+    return F.when(n >= 2 * WORDS_PER_EDIT, F.transform(hashes, runs)[0])
+
+
+def _within_bound(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keys of the lines of (line_key, other_key) whose edit distance in words is within the bound."""
+    left, right = lines.select("line_key", "words"), lines.select(F.col("line_key").alias("other_key"), F.col("words").alias("other_words"))
+    both = pairs.distinct().join(left, "line_key").join(right, "other_key").withColumn("known", F.expr("array_distinct(concat(words, other_words))"))
+    # Each word becomes one character, its place among the pair's words.
+    spelled = lambda words: f"transform(array(known), k -> array_join(transform({words}, w -> decode(unhex(lpad(hex(65536 + array_position(k, w)), 8, '0')), 'UTF-32')), ''))[0]"
+    bound = f"least(size(words), size(other_words)) div {WORDS_PER_EDIT}"
+    return both.where(F.expr(f"levenshtein({spelled('words')}, {spelled('other_words')}) <= {bound}")).select("line_key").distinct()
+
+
+def _distant_copies(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """Keys of the long lines that have an earlier line within the bound. ``marks`` has line_key, mark and place."""
+    at = lines.select("line_key", "at", F.size("words").alias("n"))
+    marks = written(marks.distinct().join(at, "line_key"), "line-dedup-marks")
+    # Lengths and places of near copies differ by no more than the bound.
+    cell = F.floor(F.col("place") / (F.floor(F.col("n") / WORDS_PER_EDIT) + 1))
+    own = marks.select("mark", "n", cell.alias("cell"), F.struct("at", "line_key").alias("other"))
+    bound = F.floor(F.col("n") / (WORDS_PER_EDIT - 1)).cast("int")
+    sought = marks.select("line_key", "at", "mark", "place", F.explode(F.sequence(F.col("n") - bound, F.col("n") + bound)).alias("n"))
+    sought = sought.select("line_key", "at", "mark", "n", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+    where = ["mark", "n", "cell"]
+    pairs = lambda sought, own: sought.join(own, where).where("other.at < at").select("line_key", F.col("other.line_key").alias("other_key"))
+    found = written(_within_bound(pairs(sought, own.groupBy(*where).agg(F.min("other").alias("other"))), lines), "line-dedup-distant")
+    return found.union(_within_bound(pairs(sought.join(found, "line_key", "left_anti"), own), lines))
+
+
 def _near_copies(lines: DataFrame) -> DataFrame:
     """Keys of the lines that have an earlier line within one edit."""
     rows = _edit_keys(lines)
@@ -103,7 +150,7 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     at = F.struct("doc_id", "row_key", "pos").alias("at")
-    found = _lines(documents).select(at, F.xxhash64("line").alias("line_key"), _halves(F.col("line"), n).alias("halves"))
+    found = _lines(documents).select(at, F.xxhash64("line").alias("line_key"), _halves(F.col("line"), n).alias("halves"), _run_marks(F.col("line"), n).alias("marks"))
     found = written(found, "line-dedup-lines")
 
     repeated = found.groupBy("line_key").agg(F.count("*").alias("n"), F.min("at").alias("first")).where("n > 1").drop("n")
@@ -113,13 +160,19 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     half = found.select("line_key", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a <> b").select("half")
     shared = join_side(written(shared, "line-dedup-halves"), 40)
-    alike = half.join(shared, "half", "left_semi").select("line_key").distinct()
+    mark = found.select("line_key", F.explode("marks").alias("m")).select("line_key", "m.*")
+    common = mark.groupBy("mark").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a <> b").select("mark")
+    common = join_side(written(common, "line-dedup-common"), 40)
+    mark = mark.join(common, "mark", "left_semi")
+    alike = half.join(shared, "half", "left_semi").select("line_key", F.lit(True).alias("half"))
+    alike = alike.union(mark.select("line_key", F.lit(False))).groupBy("line_key").agg(F.max("half").alias("half"))
     alike = join_side(written(alike, "line-dedup-alike"), 40)
-    first = found.select("line_key", "at").join(alike, "line_key", "left_semi").groupBy("line_key").agg(F.min("at").alias("at"))
+    first = found.select("line_key", "at").join(alike, "line_key").groupBy("line_key").agg(F.min("at").alias("at"), F.first("half").alias("half"))
     first = join_side(written(first, "line-dedup-firsts"), 60)
     texts = _lines(documents).select(F.xxhash64("line").alias("line_key"), at, F.split("line", " ", -1).alias("words"))
-    texts = texts.join(first, ["line_key", "at"], "left_semi").dropDuplicates(["line_key"])
-    near = join_side(written(_near_copies(written(texts, "line-dedup-texts")), "line-dedup-near"), 40)
+    texts = written(texts.join(first, ["line_key", "at"]).dropDuplicates(["line_key"]), "line-dedup-texts")
+    near = _near_copies(texts.where("half")).union(_distant_copies(texts, mark)).distinct()
+    near = join_side(written(near, "line-dedup-near"), 40)
     edited = found.select("line_key", "at").join(near, "line_key", "left_semi").select("at")
 
     gone = later.union(edited).groupBy(F.col("at.row_key").alias("_row_key")).agg(F.collect_set("at.pos").alias("_gone"))

@@ -49,3 +49,33 @@ def test_odd_rows_keep_their_place(documents, no_documents):
 def test_plan_stays_in_the_jvm(documents):
     plan = dedup_lines(documents)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
+def distance(a, b):
+    """Number of words to change, add or leave out."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    r = random.Random(8)
+    word = lambda: f"w{r.randrange(500)}"
+    lines = []
+    for n in (39, 40, 41, 59, 60, 100, 130):
+        first = [word() for _ in range(n)]
+        for edits in [0, 1, 2, 2, 2, 3, 3, 4, 5, 5, 6, 7]:
+            line = list(first)
+            for k in range(edits):  # spread evenly, which leaves the shortest runs
+                at = min(len(line) - 1, (k + 1) * n // (edits + 1))
+                line[at : at + r.randint(0, 1)] = [word()] * r.randint(0, 1)
+            lines.append(line)
+    r.shuffle(lines)
+    near = lambda a, b: distance(a, b) <= max(1, min(len(a), len(b)) // 20)
+    want = {i for i, x in enumerate(lines) if not any(near(x, y) for y in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    assert {x.doc_id for x in dedup_lines(docs).collect() if x.text} == want
+    assert 7 <= len(want) < 60
