@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm import decontamination, html_text, line_dedup, packing, repeats, simhash, toxicity, url_filter, vector_search, warc
+from llm import collocations, decontamination, html_text, line_dedup, packing, personal_data, repeats, simhash, toxicity, url_filter, vector_search, warc
 from llm.tables import read
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -21,6 +21,8 @@ URL_RULES = [
 ]
 #: A document counts as toxic from this score on.
 TOXIC_SCORE = 0.3
+#: Phrases reported for each language.
+TOP_PHRASES = 2_000
 
 
 def held_out() -> Column:
@@ -93,3 +95,20 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the four plain kinds, and the places of all items."""
+    found = read(spark, data_dir, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    plain = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = personal_data.listed(F.filter("found", lambda s: s["kind"].isin(*plain)))
+    return found.select("doc_id", *map(count, plain), F.sha2(base, 256).alias("base_sha256"), personal_data.listed(F.col("found")).alias("spans"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of every language."""
+    found = collocations.collocations(read(spark, data_dir, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= TOP_PHRASES)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
