@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm import collocations, decontamination, html_text, line_dedup, packing, personal_data, repeats, simhash, toxicity, url_filter, vector_search, warc
+from llm import alignment, collocations, decontamination, html_text, line_dedup, packing, personal_data, repeats, simhash, toxicity, url_filter, vector_search, warc
 from llm.tables import read
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 #: Verdicts on web addresses: host, path, verdict.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -112,3 +113,10 @@ def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = found.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= TOP_PHRASES)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    ranks, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (RANKS_FILE, PIECES_FILE))
+    found = alignment.align(read(spark, data_dir, "documents"), alignment.Tokenizers(ranks, pieces)).documents
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
