@@ -99,12 +99,12 @@ def _tokens(lists: pa.ListArray, of_id: pa.Array) -> pa.Table:
 
 def _grouped(a: pa.Table, b: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The document of every group, and the group number of every token of both sides."""
-    ends = a.select(["doc", "end"]).join(b.select(["doc", "end"]), ["doc", "end"], join_type="inner", use_threads=False)
-    # One number for document and end: no text is longer than the greatest end.
+    # One number stands for document and end: no text is longer than the greatest end.
     span = 1 + (pc.max(a["end"]).as_py() or 0)
     place = lambda t: t["doc"].to_numpy() * span + t["end"].to_numpy()
-    shared = np.sort(place(ends))
-    return shared // span, np.searchsorted(shared, place(a)), np.searchsorted(shared, place(b))
+    ends_a, ends_b = (pa.table({"place": place(t)}) for t in (a, b))
+    shared = np.sort(ends_a.join(ends_b, "place", join_type="inner", use_threads=False)["place"].to_numpy())
+    return shared // span, np.searchsorted(shared, ends_a["place"].to_numpy()), np.searchsorted(shared, ends_b["place"].to_numpy())
 
 
 def _printed(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, groups: int, tokenizers: Tokenizers) -> pa.Array:
@@ -117,21 +117,27 @@ def _printed(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndar
     return tokenizers.printed.take(pa.array(order))
 
 
-def _links(a: pa.Table, b: pa.Table, doc: np.ndarray) -> pa.Table:
-    """Linked id pairs of every document, with how many links they have there."""
-    # Equal ids of a group are counted first, so a long run of one character doesn't give all its pairs.
-    side = lambda t, name: t.group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")]).rename_columns({"id": name, "count_all": f"n_{name}"})
-    links = side(a, "a").join(side(b, "b"), "group", join_type="inner", use_threads=False)
-    links = links.append_column("doc", pa.array(doc[links["group"].to_numpy()]))
-    links = links.append_column("n", pc.multiply(links["n_a"], links["n_b"]))
-    return links.group_by(["doc", "a", "b"], use_threads=False).aggregate([("n", "sum")])
+def _links(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, doc: np.ndarray, ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked id pairs of every document, sorted by document: its number, the pair as ``a * ids + b``, and how many links there are."""
 
+    def side(tokens: np.ndarray, group: np.ndarray, name: str) -> pa.Table:
+        # Equal ids of a group are counted first, so a long run of one character doesn't give all its pairs.
+        key, shared = group * ids + tokens, np.bincount(group)[group] > 1
+        counted = pa.table({"key": key[shared]}).group_by("key", use_threads=False).aggregate([([], "count_all")])
+        alone = pa.table({"key": key[~shared], "count_all": np.ones(len(key) - shared.sum(), np.int64)})
+        counted = pa.concat_tables([counted.select(alone.column_names), alone])
+        of_group, token = np.divmod(counted["key"].to_numpy(), ids)
+        return pa.table({"group": of_group, name: token, f"n_{name}": counted["count_all"]})
 
-def _per_document(values: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
-    """Exact whole sums of the values of each document."""
-    out = np.zeros(docs, np.int64)
-    np.add.at(out, doc, values)
-    return out
+    links = side(a, group_a, "a").join(side(b, group_b, "b"), "group", join_type="inner", use_threads=False)
+    key = (doc[links["group"].to_numpy()] * ids + links["a"].to_numpy()) * ids + links["b"].to_numpy()
+    summed = pa.table({"key": key, "n": pc.multiply(links["n_a"], links["n_b"])}).group_by("key", use_threads=False).aggregate([("n", "sum")]).sort_by("key")
+    return *np.divmod(summed["key"].to_numpy(), ids * ids), summed["n_sum"].to_numpy()
+
+
+def _per_document(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the values of each document, whose values lie between two of the ``ends``."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
 
 
 def _aligner(tokenizers: Tokenizers, schema: pa.Schema, keep_groups: bool):
@@ -153,17 +159,15 @@ def _aligner(tokenizers: Tokenizers, schema: pa.Schema, keep_groups: bool):
         ends = np.frombuffer(text.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(n_a + n_b)])]
         groups = [printed[s : max(s, e - 1)] for s, e in zip(ends, ends[1:])]
 
-        links = _links(a.append_column("group", pa.array(group_a)), b.append_column("group", pa.array(group_b)), doc).sort_by("doc")
-        of_link, times = links["doc"].to_numpy(), links["n_sum"].to_numpy()
-        pair = pc.add(pc.multiply(links["a"].cast(pa.int64()), tokenizers.ids), links["b"].cast(pa.int64())).combine_chunks().dictionary_encode()
+        of_link, pair, times = _links(a["id"].to_numpy(), b["id"].to_numpy(), group_a, group_b, doc, tokenizers.ids)
+        pair = pa.array(pair).dictionary_encode()
         held = np.bincount(pair.indices.to_numpy(), minlength=len(pair.dictionary))
         id_a, id_b = np.divmod(pair.dictionary.to_numpy(), tokenizers.ids)
-        offsets = pa.array(np.searchsorted(of_link, np.arange(docs + 1)).astype(np.int32))
-        nested = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.int32)))
-        listed = lambda values: pa.array([None] * docs + [values], pa.list_(pa.int32()))
+        offsets = np.searchsorted(of_link, np.arange(docs + 1)).astype(np.int32)
+        nested = lambda values: pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
         columns = {
             "doc_id": pa.array(ids, schema.field("doc_id").type), "n_a": n_a, "n_b": n_b, "n_groups": np.bincount(doc, minlength=docs),
-            "n_links": _per_document(times, of_link, docs), "groups_sha256": [hashlib.sha256(g).hexdigest() if g else "" for g in groups],
+            "n_links": _per_document(times, offsets), "groups_sha256": [hashlib.sha256(g).hexdigest() if g else "" for g in groups],
             "groups": [bytes(g).decode() if keep_groups else None for g in groups], "pair": nested(pair.indices.to_numpy()), "times": nested(times),
         }
         rows = pa.table({name: pa.array(c) if not isinstance(c, pa.Array) else c for name, c in columns.items()})
@@ -196,9 +200,9 @@ def _add_totals(documents: pa.Table, pairs: pa.Table) -> pa.Table:
     at = pairs["pair"].to_numpy()
     count[at], best[at] = pairs["count"].to_numpy(), pairs["best"].to_numpy(zero_copy_only=False)
     lists = documents["pair"].combine_chunks()
-    doc, pair = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    ends, pair = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy()
     times = documents["times"].combine_chunks().flatten().to_numpy()
-    total = lambda values: pa.array(_per_document(times * values[pair], doc, documents.num_rows))
+    total = lambda values: pa.array(_per_document(times * values[pair], ends))
     return documents.drop_columns(["block", "pair", "times"]).append_column("n_best", total(best)).append_column("count_sum", total(count))
 
 
