@@ -31,7 +31,7 @@ from llm.tables import join_side, written
 
 ship_by_value(__name__)
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 PAIR_BYTES = 40
 SEPARATORS = ",|;"
 
