@@ -2,12 +2,12 @@
 
 For each cutoff date c the input is truncated to games dated before c plus the
 games dated c with their results flipped (label inverted, scores swapped), and
-player rows dated after c are removed. Every scenario is built in one plan with
-the cutoff added to every partition and join key; the features of the games
-dated c are then compared with the full build.
+player rows dated after c are removed. Every scenario is built in one plan, and the features of the
+games dated c are then compared with the full build.
 
-Only ratings need all of history at every cutoff. Form reads one season, and a player's
-rating reads a fixed number of earlier appearances, so no other rows are copied to a cutoff.
+Ratings read all of history. One replay serves every cutoff: it plays the cutoff's flipped games on trial when it
+comes to their day, and goes on with the real ones. Form reads one season, and a player's rating reads a fixed number of
+earlier appearances. Only those rows are copied to a cutoff, which is then part of every partition and join key.
 """
 
 from __future__ import annotations
@@ -28,14 +28,13 @@ def every_nth_date(games: DataFrame, step: int = 30) -> list:
     return dates[::step]
 
 
-def _fan_out(df: DataFrame, days: list, seasons: Column | None = None) -> DataFrame:
-    """Copy each row to the cutoffs that it may matter to: later ones, in one of its ``seasons`` if given.
+def _fan_out(df: DataFrame, days: list, seasons: Column) -> DataFrame:
+    """Copy each row to the cutoffs that it may matter to: later ones, in one of its ``seasons``.
 
     ``days`` holds (cutoff, season) pairs; their number follows the calendar, not the games.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.lit(s).alias("season")) for c, s in days])
-    later = lambda d: d["cutoff"] >= F.col("game_date")
-    fits = later if seasons is None else lambda d: later(d) & F.array_contains(seasons, d["season"])
+    fits = lambda d: (d["cutoff"] >= F.col("game_date")) & F.array_contains(seasons, d["season"])
     cutoffs = F.array_distinct(F.transform(F.filter(pairs, fits), lambda d: d["cutoff"]))
     return df.select("*", F.explode(cutoffs).alias("cutoff"))
 
@@ -78,7 +77,9 @@ def leakage_audit(
         )
     days = games.where(F.col("game_date").isin(cuts)).select("game_date", _season()).distinct().collect()
     days = sorted(tuple(r) for r in days) or [(c, "") for c in cuts]
-    ledger = elo.elo_ledger(_flipped(_fan_out(games, days)), by=["cutoff"])
+    flipped = _flipped(games.where(F.col("game_date").isin(cuts)).withColumn("cutoff", F.col("game_date"))).drop("cutoff")
+    both = games.withColumn("flipped", F.lit(False)).unionByName(flipped.withColumn("flipped", F.lit(True)))
+    ledger = elo.elo_ledger(both, trial="flipped").where("flipped").withColumn("cutoff", F.col("game_date"))
     season = _flipped(_fan_out(games, days, F.array(_season())))
     recent = _recent(players, days) if players is not None else None
     cut = frame.model_frame(season, recent, by=["cutoff"], ledger=ledger).filter(F.col("game_date") == F.col("cutoff"))

@@ -45,33 +45,45 @@ def margin_multiplier(margin, winner_diff: float) -> float:
     return (margin + 3.0) ** 0.8 / denom
 
 
-def _replay_batches(batches, keys, k, home_adv, scale, use_mov, initial, carry):
+def game_update(home, away, home_win, home_pts, away_pts, k=K_FACTOR, home_adv=HOME_ADVANTAGE, scale=SCALE) -> tuple[float, float, float]:
+    """Expected home result, margin multiplier and rating change of one game; without both scores the margin doesn't count."""
+    expected = 1.0 / (1.0 + 10.0 ** ((away - (home + home_adv)) / scale))
+    multiplier = 1.0
+    if home_pts is not None and away_pts is not None:
+        lead = (home + home_adv) - away if home_win == 1 else away - (home + home_adv)
+        multiplier = margin_multiplier(abs(home_pts - away_pts), lead)
+    return expected, multiplier, k * multiplier * (home_win - expected)
+
+
+def _replay_batches(batches, keys, k, home_adv, scale, initial, carry, trial):
     ratings: dict = {}
+    tried: dict = {}
+    trial_day = None
     for batch in batches:
         cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
         n = batch.num_rows
+        nothing = [None] * n
         key_vals = [cols[c] for c in keys]
         home_ids, away_ids = cols["home_team_id"], cols["away_team_id"]
         wins = cols["home_win"]
-        hp = cols.get("home_pts")
-        ap = cols.get("away_pts")
+        hp, ap = cols.get("home_pts", nothing), cols.get("away_pts", nothing)
+        home_start, away_start = cols.get("home_start", nothing), cols.get("away_start", nothing)
         out = {name: [0.0] * n for name, _ in LEDGER_FIELDS}
         for i in range(n):
             pool = tuple(kv[i] for kv in key_vals)
             hk, ak = (pool, home_ids[i]), (pool, away_ids[i])
-            rh = ratings.get(hk, initial)
-            ra = ratings.get(ak, initial)
+            rh = ratings.get(hk, home_start[i] or initial)
+            ra = ratings.get(ak, away_start[i] or initial)
+            into = ratings
+            if trial and cols[trial][i]:
+                day = (pool, cols["game_date"][i])
+                if day != trial_day:
+                    trial_day, tried = day, {}
+                rh, ra, into = tried.get(hk, rh), tried.get(ak, ra), tried
             adv = home_adv if not isinstance(home_adv, str) else cols[home_adv][i]
-            e = 1.0 / (1.0 + 10.0 ** ((ra - (rh + adv)) / scale))
-            y = wins[i]
-            m = 1.0
-            if use_mov and hp is not None and hp[i] is not None and ap[i] is not None:
-                margin = abs(hp[i] - ap[i])
-                d = (rh + adv) - ra if y == 1 else ra - (rh + adv)
-                m = margin_multiplier(margin, d)
-            change = (k if not isinstance(k, str) else cols[k][i]) * m * (y - e)
-            ratings[hk] = rh + change
-            ratings[ak] = ra - change
+            e, m, change = game_update(rh, ra, wins[i], hp[i], ap[i], k if not isinstance(k, str) else cols[k][i], adv, scale)
+            into[hk] = rh + change
+            into[ak] = ra - change
             out["home_elo"][i] = rh
             out["away_elo"][i] = ra
             out["expected"][i] = e
@@ -92,19 +104,28 @@ def elo_ledger(
     scale: float = SCALE,
     initial: float = INITIAL_RATING,
     by: list[str] | None = None,
+    trial: str | None = None,
 ) -> DataFrame:
     """Per-game ledger: pre-game ratings, expected home result, multiplier, change and post-game ratings.
 
     ``games`` needs game_id, game_date, league_id, home_team_id, away_team_id, home_win and,
     for margin weighting, home_pts and away_pts. ``by`` adds pool columns (for example a
     parameter id or an audit cutoff); ``k`` and ``home_adv`` may name such columns. Ratings start at
-    ``initial`` when a team is first seen and never reset between seasons.
+    ``initial`` when a team is first seen and never reset between seasons. A replay that continues an
+    earlier one has its ratings in ``home_start`` and ``away_start``.
+
+    ``trial`` may name a boolean column. Its true rows are what-if games: they come first on their day, see each other's
+    updates, and leave no trace in the ratings of any other game.
     """
     by = list(by or [])
     pool = by + ["league_id"]
     carry = list(dict.fromkeys(pool + ["game_id", "game_date", "season", "home_team_id", "away_team_id", "home_win"]))
     need = list(carry)
     need += [c for c in (k, home_adv) if isinstance(c, str) and c not in need]
+    if trial:
+        carry.append(trial)
+        need.append(trial)
+    need += [c for c in ("home_start", "away_start") if c in games.columns]
     score_cols = ["home_pts", "away_pts"] if use_mov and "home_pts" in games.columns else []
     narrow = games.select(*need, *score_cols)
     in_schema = {f.name: f for f in narrow.schema.fields}
@@ -112,12 +133,12 @@ def elo_ledger(
         [f"{c} {in_schema[c].dataType.simpleString()}" for c in carry]
         + [f"{name} double" for name, _ in LEDGER_FIELDS]
     )
-    ordered = narrow.repartition(*pool).sortWithinPartitions(*pool, F.col("game_date").asc_nulls_last(), "game_id")
-    mov = bool(score_cols)
+    first = [F.desc(trial)] if trial else []
+    ordered = narrow.repartition(*pool).sortWithinPartitions(*pool, F.col("game_date").asc_nulls_last(), *first, "game_id")
 
     def replay(batches):
         return _replay_batches(batches, pool, k if isinstance(k, str) else float(k), home_adv if isinstance(home_adv, str) else float(home_adv),
-                               float(scale), mov, float(initial), carry)
+                               float(scale), float(initial), carry, trial)
 
     return ordered.mapInArrow(replay, out_schema)
 

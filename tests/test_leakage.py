@@ -58,3 +58,14 @@ def test_future_leak_is_caught(spark):
     leaky = frame.model_frame(g).withColumn("away_win_pct_std", F.avg("home_win").over(season_total))
     found = {(r.game_id, r.feature) for r in audit.leakage_audit(g, None, leaky, CUTS).collect()}
     assert ("g11", "away_win_pct_std") in found
+
+
+def test_second_game_of_a_day_sees_the_flipped_first_one(spark):
+    g = four_games(spark).withColumn("game_date", F.when(F.col("game_id") == "g13", D(2022, 1, 6)).otherwise(F.col("game_date")))
+    found = audit.leakage_audit(g, None, frame.model_frame(g), [D(2022, 1, 6)])
+    # Team 63 wins g12 in the flipped history only, and goes into g13 with another rating, form and win rate.
+    by_feature = {r.feature: r for r in found.collect()}
+    assert {r.game_id for r in by_feature.values()} == {"g13"}
+    assert set(by_feature) == {"away_elo", "away_roll_pdiff_5", "away_roll_pdiff_10", "away_win_pct_std"}
+    before, flipped = by_feature["away_elo"].full_value, by_feature["away_elo"].cut_value
+    assert before < 1500 < flipped
