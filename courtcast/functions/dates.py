@@ -18,3 +18,9 @@ def parse_game_date(c: Column | str) -> Column:
 def season_label(start_year: Column) -> Column:
     """Season label of a start year: 2004 gives ``2004-05``, 2099 gives ``2099-00``."""
     return F.format_string("%d-%02d", start_year, F.pmod(start_year + 1, F.lit(100)))
+
+
+def utc_date(moment) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

@@ -79,11 +79,12 @@ def classify_games(team_log: DataFrame) -> DataFrame:
     return classify_sides(latest_team_rows(team_log))
 
 
-def classify_sides(sides: DataFrame) -> DataFrame:
-    """``classify_games`` over team rows already reduced to one latest row per (game_id, team_id)."""
+def classify_sides(sides: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``classify_games`` over team rows already reduced to one latest row per (game_id, team_id), and per ``by``."""
+    by = list(by or [])
     rows = sides.withColumn("is_away", F.col("matchup").contains("@"))
     side = F.struct("team_id", "pts", "game_date", "season", "league_id")
-    g = rows.groupBy("game_id").agg(
+    g = rows.groupBy(*by, "game_id").agg(
         F.count_if(~F.col("is_away")).cast("int").alias("n_home"),
         F.count_if(F.col("is_away")).cast("int").alias("n_away"),
         F.max(F.when(~F.col("is_away"), side)).alias("h"),
@@ -100,6 +101,7 @@ def classify_sides(sides: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return g.select(
+        *by,
         "game_id",
         "n_home",
         "n_away",
