@@ -4,8 +4,6 @@ A micro-batch appends the keys it changed, with their full current values, to a
 own. Its cost follows the batch, not the table, and no stored row is ever moved or removed. Readers
 take each key's row from the latest batch that has it. A batch that is stopped and replayed appends
 the same rows again, which changes nothing.
-
-``compact`` writes the latest rows as a snapshot. Readers then start from it and merge later batches only.
 """
 
 from __future__ import annotations
@@ -27,36 +25,17 @@ class ChangeTable:
     def __init__(self, path: str, schema: StructType, key: Sequence[str]):
         self.path, self.schema, self.key = path, schema, list(key)
 
-    def _stored(self, spark: SparkSession, part: str) -> DataFrame:
-        stored = StructType([*self.schema.fields, StructField(BATCH, LongType(), True)])
-        if not path_exists(spark, f"{self.path}/{part}"):
-            return spark.createDataFrame([], stored)
-        return spark.read.schema(stored).parquet(f"{self.path}/{part}")
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, at most one for each key, as of micro-batch ``batch_id``."""
         out = rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH))
         out.write.mode("append").partitionBy(BATCH).parquet(f"{self.path}/changes")
 
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        """The row of the latest batch of each key, with that batch."""
-        changes, finished = self._stored(spark, "changes"), f"{self.path}/finished"
-        if path_exists(spark, finished):
-            last = spark.read.parquet(finished).agg(F.max(BATCH)).first()[0]
-            snapshot = self._stored(spark, f"snapshots/upto={last}")
-            changes = changes.where(F.col(BATCH) > last).unionByName(snapshot)
-        values = F.struct(*[c for c in self.schema.fieldNames() if c not in self.key])
-        return changes.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("r"), F.max(BATCH).alias(BATCH))
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, one for each key."""
-        return self._latest(spark).select(*self.key, "r.*").select(*self.schema.fieldNames())
-
-    def compact(self, spark: SparkSession) -> None:
-        """Write a snapshot of the current rows. Call it between batches; it counts once it is complete."""
-        last = self._stored(spark, "changes").agg(F.max(BATCH)).first()[0]
-        if last is None:
-            return
-        latest = self._latest(spark).select(*self.key, "r.*", BATCH)
-        latest.write.mode("append").parquet(f"{self.path}/snapshots/upto={last}")
-        spark.range(1).select(F.lit(last).alias(BATCH)).write.mode("append").parquet(f"{self.path}/finished")
+        stored = StructType([*self.schema.fields, StructField(BATCH, LongType(), True)])
+        if not path_exists(spark, f"{self.path}/changes"):
+            return spark.createDataFrame([], self.schema)
+        changes = spark.read.schema(stored).parquet(f"{self.path}/changes")
+        values = F.struct(*[c for c in self.schema.fieldNames() if c not in self.key])
+        latest = changes.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("r"))
+        return latest.select(*self.key, "r.*").select(*self.schema.fieldNames())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import random
@@ -15,6 +16,8 @@ from courtcast.operators import ingest, market
 from courtcast.plans import ingest as ingest_jobs
 from courtcast.sources import incremental, schemas
 from courtcast.sources.tables import read_table
+from courtcast.streaming.ingest import read_stream
+from courtcast.streaming.quality import QualityReport
 from courtcast.streaming.upsert import ChangeTable
 from oracle_check import compare
 
@@ -35,7 +38,7 @@ def split_into_files(src: str, folder: str, name: str, parts: int, seed: int) ->
     os.makedirs(f"{folder}/feed", exist_ok=True)
     for i in range(parts):
         idx = [j for j, d in enumerate(deal) if d == i]
-        pq.write_table(table.take(idx), f"{folder}/feed/{name}-{i:03d}.parquet")
+        pq.write_table(table.take(idx), f"{folder}/feed/{name}-{i:03d}.parquet", coerce_timestamps="us")
     return f"{folder}/feed"
 
 
@@ -120,12 +123,11 @@ def test_odds_stream_equals_batch(spark, small_dir, scratch):
     assert compare(got, as_pandas(market.consensus_odds(quotes, flags)), tol=1e-9, key=["game_id"]) == []
 
 
-def test_a_replayed_batch_and_a_snapshot_change_nothing(spark, scratch):
+def test_a_replayed_batch_changes_nothing(spark, scratch):
     schema = StructType([StructField("id", LongType()), StructField("value", StringType())])
     table = ChangeTable(f"{scratch}/t", schema, ["id"])
     batch = lambda *rows: spark.createDataFrame(rows, schema)
     current = lambda: sorted((r.id or 0, r.value) for r in table.read(spark).collect())
-    table.compact(spark)
     assert current() == []
     table.upsert(batch((1, "a"), (2, "b"), (None, "n")), 0)
     # Batch 1 stops after a part of its rows and is replayed as a whole.
@@ -133,14 +135,34 @@ def test_a_replayed_batch_and_a_snapshot_change_nothing(spark, scratch):
     table.upsert(batch((2, "c"), (3, None)), 1)
     expected = [(0, "n"), (1, "a"), (2, "c"), (3, None)]
     assert current() == expected
-    table.compact(spark)
-    assert current() == expected
     table.upsert(batch((1, None), (4, "d")), 2)
-    table.compact(spark)
     assert current() == [(0, "n"), (1, None), (2, "c"), (3, None), (4, "d")]
     assert len(glob.glob(f"{scratch}/t/changes/batch=2/*.parquet")) <= spark.sparkContext.defaultParallelism
 
 
+def test_quality_report_stream_equals_batch_report(spark, small_dir, scratch):
+    # Made-up rows complete a game, take its second side away again, and correct a tie; two leagues swap a game.
+    at = lambda hour: dt.datetime(2024, 1, 2, hour, tzinfo=dt.timezone.utc)
+    side = lambda game, team, matchup, pts, hour, league=901: (game, "2024-01-01", "2023-24", league, team, matchup, pts, at(hour))
+    odd = [
+        side("a1", 1, "AAA vs. BBB", 90, 1), side("a1", 2, "BBB @ AAA", 90, 1), side("a1", 2, "BBB @ AAA", 95, 2), side("a1", 3, "CCC @ AAA", 95, 3),
+        side("a2", 1, "AAA vs. BBB", None, 1), side("a2", 2, "BBB @ AAA", 80, 1), side("a2", 1, "AAA vs. BBB", 81, 5), side("a2", 1, "AAA vs. BBB", 81, 5),
+        side("a3", 5, "EEE vs. FFF", 90, 1, 902), side("a3", 5, "EEE vs. FFF", 90, 4, 901), side("a4", 7, "GGG vs. HHH", None, 1), side("a4", 8, "HHH @ GGG", 1, 1),
+    ]
+    log = read_table(spark, small_dir, "team_log").unionByName(spark.createDataFrame(odd, schemas.TEAM_LOG))
+    log.coalesce(1).write.parquet(f"{scratch}/whole")
+    expected = as_pandas(ingest.game_quality_report(ingest.classify_games(log), 100))
+    for seed, sizes in ((1, (1, 3)), (2, (4, 2))):
+        feed = split_into_files(glob.glob(f"{scratch}/whole/*.parquet")[0], f"{scratch}/{seed}", "team_log", 5, seed)
+        report = QualityReport(f"{scratch}/{seed}/store")
+        assert report.read(spark).count() == 0
+        # Some files first; then a restart from the checkpoint reads the rest, and a third start finds nothing new.
+        report.follow(read_stream(spark, feed, "team_log", glob="team_log-00[0-2].parquet", max_files_per_trigger=sizes[0]))
+        for _ in range(2):
+            report.follow(read_stream(spark, feed, "team_log", glob="team_log-*.parquet", max_files_per_trigger=sizes[1]))
+        assert compare(report.read(spark, 100), expected) == []
+
+
 def test_refresh_that_leaves_no_games_empties_the_league_season(spark, scratch):
     import datetime as dt
 
