@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions import odds as fo
 from courtcast.functions import scoring
+from courtcast.functions.dates import utc_date
 
 DEFAULT_THRESHOLDS = [0.0, 0.02, 0.05, 0.08, 0.10]
 
@@ -243,3 +244,38 @@ def model_vs_market(overlap: DataFrame, eps: float = scoring.EPS) -> DataFrame:
     return g.select(
         "n", "model_log_loss", "market_log_loss", (F.col("market_log_loss") < F.col("model_log_loss")).alias("market_better")
     )
+
+
+def closing_line_report(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Bets on the opening market, and whether they got better odds than the market's last ones.
+
+    ``forecasts`` has game_id, game_date, season, home_win and p; ``quotes`` has ``quote_probabilities`` rows. Quotes of later days
+    than the game's don't count. Each book's first quotes of a game open the market and its last ones close it. One unit goes
+    on the side that the forecast rates higher than the opening market. One row per season, and one for all (season NULL).
+    """
+    # Rows of one moment are summed before anything is joined, so a busy book is small by then.
+    moment = quotes.groupBy("game_id", "book_name", "quoted_at").agg(
+        F.struct(F.sum("p_home_raw").alias("h"), F.sum("p_away_raw").alias("a"), F.count(F.lit(1)).alias("n")).alias("s")
+    )
+    games = forecasts.select("game_id", "game_date", "season", "home_win", "p")
+    timely = moment.withColumn("game_id", fo.padded_game_id("game_id")).join(games, "game_id").where(utc_date("quoted_at") <= F.col("game_date"))
+    book = timely.groupBy("game_id", "season", "home_win", "p", "book_name").agg(
+        F.min_by("s", "quoted_at").alias("opening"), F.max_by("s", "quoted_at").alias("closing")
+    )
+    mean = lambda end, side: (F.sum(f"{end}.{side}") / F.sum(f"{end}.n")).alias(f"{end}_{side}")
+    market = book.groupBy("game_id", "season", "home_win", "p").agg(*[mean(end, side) for end in ("opening", "closing") for side in "ha"])
+    fair = F.col("opening_h") / (F.col("opening_h") + F.col("opening_a"))
+    home, bet = F.col("p") > fair, F.col("p") != fair
+    backed = lambda end: F.when(home, F.col(f"{end}_h")).otherwise(F.col(f"{end}_a"))
+    won = home == (F.col("home_win") == 1)
+    # Odds are one over the raw probability, so the opening odds over the closing ones are the reverse of these.
+    bets = market.select(
+        "season", bet.alias("bet"), F.when(bet, won.cast("int")).alias("won"),
+        F.when(bet, F.when(won, 1 / backed("opening") - 1).otherwise(-1.0)).alias("profit"),
+        F.when(bet, backed("closing") / backed("opening") - 1).alias("clv"),
+    )
+    total = bets.groupingSets([["season"], []], "season").agg(
+        F.count(F.lit(1)).alias("n_games"), F.count_if("bet").alias("n_bets"), F.avg("won").alias("win_rate"),
+        F.avg("profit").alias("roi"), F.avg("clv").alias("mean_clv"), F.avg((F.col("clv") > 1e-9).cast("int")).alias("beat_close"),
+    )
+    return total.withColumnRenamed("season", "test_season")

@@ -113,3 +113,10 @@ def edge_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo and market log loss on the same games."""
     return market.model_vs_market(overlap(Inputs(spark, data_dir)))
+
+
+def closing_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return and closing-line value of Elo bets on the opening market, per season."""
+    t = Inputs(spark, data_dir)
+    forecasts = t.elo_forecast().join(t.games.select("game_id", "game_date"), "game_id")
+    return market.closing_line_report(forecasts, market.quote_probabilities(t.raw("quotes"), t.raw("home_flags")))

@@ -747,7 +747,38 @@ SELECT home_adv, n, log_loss, brier, accuracy,
        CAST(row_number() OVER (ORDER BY log_loss, home_adv) AS INTEGER) AS rank
 FROM scores"""
 
+CLOSING_LINE_SQL = _with(GAMES_CTE, ELO_CTE, FOLDS_CTE, ODDS_CTE) + """,
+timely AS (
+  SELECT f.*, q.book_name, q.quoted_at, q.p_home_raw, q.p_away_raw
+  FROM elo_forecast f JOIN games g USING (game_id)
+  JOIN quote_probs q ON f.game_id = CASE WHEN length(q.game_id::VARCHAR) < 10 THEN lpad(q.game_id::VARCHAR, 10, '0') ELSE q.game_id::VARCHAR END
+  WHERE CAST(q.quoted_at AS DATE) <= g.game_date
+),
+ends AS (
+  SELECT *, quoted_at = min(quoted_at) OVER w AS opens, quoted_at = max(quoted_at) OVER w AS closes
+  FROM timely WINDOW w AS (PARTITION BY game_id, book_name)
+),
+market AS (
+  SELECT game_id, season, home_win, p,
+         avg(p_home_raw) FILTER (WHERE opens) AS oh, avg(p_away_raw) FILTER (WHERE opens) AS oa,
+         avg(p_home_raw) FILTER (WHERE closes) AS ch, avg(p_away_raw) FILTER (WHERE closes) AS ca
+  FROM ends GROUP BY game_id, season, home_win, p
+),
+bets AS (
+  SELECT season, CASE WHEN p > oh / (oh + oa) THEN home_win WHEN p < oh / (oh + oa) THEN 1 - home_win END AS won,
+         CASE WHEN p > oh / (oh + oa) THEN 1 / oh ELSE 1 / oa END AS odds,
+         CASE WHEN p > oh / (oh + oa) THEN 1 / ch ELSE 1 / ca END AS last_odds
+  FROM market
+)
+SELECT season AS test_season, count(*) AS n_games, count(won) AS n_bets, avg(won) AS win_rate,
+       avg(CASE WHEN won = 1 THEN odds - 1 WHEN won = 0 THEN -1 END) AS roi,
+       avg(CASE WHEN won IS NOT NULL THEN odds / last_odds - 1 END) AS mean_clv,
+       avg(CASE WHEN won IS NOT NULL THEN CAST(odds / last_odds - 1 > 1e-9 AS INTEGER) END) AS beat_close
+FROM bets GROUP BY GROUPING SETS ((season), ())"""
+
 ORACLES = {
+    "closing_line_report": CLOSING_LINE_SQL,
+    "stream_quality_report": VALIDATE_GAMES_SQL,
     "ingest_games": INGEST_GAMES_SQL,
     "validate_games": VALIDATE_GAMES_SQL,
     "unpaired_games": UNPAIRED_GAMES_SQL,
