@@ -14,8 +14,8 @@ them is therefore enough, and no list of pairs is built within a group.
 An edit leaves at least one half of a line untouched. Only lines that share a half with
 a different line therefore emit keys.
 
-Where more edits are allowed, they leave a run of ``RUN`` words or more untouched. Each line keeps the least hash
-of every such run's shingles, so two near copies share one, at nearly the same place. Lines that do are compared
+Where more edits are allowed, they leave a run of ``RUN`` words or more untouched. Each line keeps one shingle of every such
+run, the one at its least word hash, so two near copies share one, at nearly the same place. Lines that do are compared
 by their edit distance, first with the earliest candidate, and with the others only if that one differs too much.
 Everything runs on built-in DataFrame functions.
 """
@@ -82,35 +82,42 @@ def _edit_keys(lines: DataFrame) -> DataFrame:
 
 
 def _run_marks(line: Column, n: Column) -> Column:
-    """The least shingle hash of every run of a line that may have several edits, with the shingle's place."""
+    """One shingle of every run of a line that may have several edits: hash and place, at the run's least word hash."""
+    place = F.lit((1 << 31) - 1)
     # Words and hashes are bound to names, so that they are computed once for a line, not for each of its words.
-    hashed = lambda words: F.transform(F.sequence(F.lit(1), n - SHINGLE + 1), lambda i: F.struct(F.xxhash64(F.slice(words, i, SHINGLE)).alias("mark"), i.alias("place")))
-    hashes = F.transform(F.array(F.split(line, " ", -1)), hashed)
-    runs = lambda h: F.array_distinct(F.transform(F.sequence(F.lit(1), n - RUN + 1), lambda i: F.array_min(F.slice(h, i, RUN - SHINGLE + 1))))
-    return F.when(n >= 2 * WORDS_PER_EDIT, F.transform(hashes, runs)[0])
+    bound = lambda value, use: F.transform(F.array(value), use)[0]
+    # A word's place takes the low bits of its hash, so the least of a run is one number.
+    hashes = lambda words: F.transform(words, lambda w, i: F.xxhash64(w).bitwiseAND(F.bitwise_not(place.cast("bigint"))).bitwiseOR(i.cast("bigint")))
+    least = lambda h: F.array_distinct(F.transform(F.sequence(F.lit(1), n - RUN + 1), lambda i: F.array_min(F.slice(h, i, RUN - SHINGLE + 1))))
+    at = lambda m: (m.bitwiseAND(place.cast("bigint")) + 1).cast("int")
+    marks = lambda words: F.transform(bound(hashes(words), least), lambda m: F.struct(F.xxhash64(F.slice(words, at(m), SHINGLE)).alias("mark"), at(m).alias("place")))
+    return F.when(n >= 2 * WORDS_PER_EDIT, bound(F.split(line, " ", -1), marks))
 
 
 def _within_bound(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys of the lines of (line_key, other_key) whose edit distance in words is within the bound."""
     left, right = lines.select("line_key", "words"), lines.select(F.col("line_key").alias("other_key"), F.col("words").alias("other_words"))
-    both = pairs.distinct().join(left, "line_key").join(right, "other_key").withColumn("known", F.expr("array_distinct(concat(words, other_words))"))
-    # Each word becomes one character, its place among the pair's words.
-    spelled = lambda words: f"transform(array(known), k -> array_join(transform({words}, w -> decode(unhex(lpad(hex(65536 + array_position(k, w)), 8, '0')), 'UTF-32')), ''))[0]"
+    both = pairs.distinct().join(left, "line_key").join(right, "other_key")
+    # Each word becomes one of a million characters by its hash, so a string's edit distance is that of the words.
+    spelled = lambda words: f"decode(unhex(array_join(transform({words}, w -> lpad(hex(65536 + pmod(xxhash64(w), 983040)), 8, '0')), '')), 'UTF-32')"
     bound = f"least(size(words), size(other_words)) div {WORDS_PER_EDIT}"
-    return both.where(F.expr(f"levenshtein({spelled('words')}, {spelled('other_words')}) <= {bound}")).select("line_key").distinct()
+    return both.where(F.expr(f"levenshtein({spelled('words')}, {spelled('other_words')}, cast({bound} as int)) >= 0")).select("line_key").distinct()
 
 
 def _distant_copies(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Keys of the long lines that have an earlier line within the bound. ``marks`` has line_key, mark and place."""
     at = lines.select("line_key", "at", F.size("words").alias("n"))
     marks = written(marks.distinct().join(at, "line_key"), "line-dedup-marks")
-    # Lengths and places of near copies differ by no more than the bound.
-    cell = F.floor(F.col("place") / (F.floor(F.col("n") / WORDS_PER_EDIT) + 1))
-    own = marks.select("mark", "n", cell.alias("cell"), F.struct("at", "line_key").alias("other"))
-    bound = F.floor(F.col("n") / (WORDS_PER_EDIT - 1)).cast("int")
-    sought = marks.select("line_key", "at", "mark", "place", F.explode(F.sequence(F.col("n") - bound, F.col("n") + bound)).alias("n"))
-    sought = sought.select("line_key", "at", "mark", "n", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
-    where = ["mark", "n", "cell"]
+    # Lengths and places of near copies differ by no more than the bound, which is a fixed share of the length. So lengths
+    # are dealt to cells that grow with it, and places to cells as wide as the greatest bound of their length's cell.
+    ratio = 1 + 1 / WORDS_PER_EDIT
+    length = F.floor(F.log("n") / F.log(F.lit(ratio)))
+    wide = lambda length: F.floor(F.pow(F.lit(ratio), length + 1) / WORDS_PER_EDIT) + 1
+    around = lambda c: F.explode(F.array(c - 1, c, c + 1))
+    own = marks.withColumn("length", length).select("mark", "length", F.floor(F.col("place") / wide(F.col("length"))).alias("cell"), F.struct("at", "line_key").alias("other"))
+    sought = marks.select("line_key", "at", "mark", "place", around(length).alias("length"))
+    sought = sought.select("line_key", "at", "mark", "length", around(F.floor(F.col("place") / wide(F.col("length")))).alias("cell"))
+    where = ["mark", "length", "cell"]
     pairs = lambda sought, own: sought.join(own, where).where("other.at < at").select("line_key", F.col("other.line_key").alias("other_key"))
     found = written(_within_bound(pairs(sought, own.groupBy(*where).agg(F.min("other").alias("other"))), lines), "line-dedup-distant")
     return found.union(_within_bound(pairs(sought.join(found, "line_key", "left_anti"), own), lines))
