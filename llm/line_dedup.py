@@ -16,7 +16,8 @@ a different line therefore emit keys.
 
 Where more edits are allowed, they leave a run of ``RUN`` words or more untouched. Each line keeps one shingle of every such
 run, the one at its least word hash, so two near copies share one, at nearly the same place. Lines that do are compared
-by their edit distance, first with the earliest candidate, and with the others only if that one differs too much.
+by their edit distance, first with the earliest and the most repeated candidate, and with the others only if both differ too
+much.
 Everything runs on built-in DataFrame functions.
 """
 
@@ -106,7 +107,7 @@ def _within_bound(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _distant_copies(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Keys of the long lines that have an earlier line within the bound. ``marks`` has line_key, mark and place."""
-    at = lines.select("line_key", "at", F.size("words").alias("n"))
+    at = lines.select("line_key", "at", "copies", F.size("words").alias("n"))
     marks = written(marks.distinct().join(at, "line_key"), "line-dedup-marks")
     # Lengths and places of near copies differ by no more than the bound, which is a fixed share of the length. So lengths
     # are dealt to cells that grow with it, and places to cells as wide as the greatest bound of their length's cell.
@@ -114,12 +115,15 @@ def _distant_copies(lines: DataFrame, marks: DataFrame) -> DataFrame:
     length = F.floor(F.log("n") / F.log(F.lit(ratio)))
     wide = lambda length: F.floor(F.pow(F.lit(ratio), length + 1) / WORDS_PER_EDIT) + 1
     around = lambda c: F.explode(F.array(c - 1, c, c + 1))
-    own = marks.withColumn("length", length).select("mark", "length", F.floor(F.col("place") / wide(F.col("length"))).alias("cell"), F.struct("at", "line_key").alias("other"))
+    own = marks.withColumn("length", length).select("mark", "length", F.floor(F.col("place") / wide(F.col("length"))).alias("cell"), F.struct("at", "line_key").alias("other"), "copies")
     sought = marks.select("line_key", "at", "mark", "place", around(length).alias("length"))
     sought = sought.select("line_key", "at", "mark", "length", around(F.floor(F.col("place") / wide(F.col("length")))).alias("cell"))
     where = ["mark", "length", "cell"]
     pairs = lambda sought, own: sought.join(own, where).where("other.at < at").select("line_key", F.col("other.line_key").alias("other_key"))
-    found = written(_within_bound(pairs(sought, own.groupBy(*where).agg(F.min("other").alias("other"))), lines), "line-dedup-distant")
+    # The earliest line under a mark and the most repeated one settle nearly all others: edited copies lie around a common original.
+    leaders = own.groupBy(*where).agg(F.min("other").alias("first"), F.max_by("other", F.struct("copies", "other")).alias("common"))
+    leaders = leaders.select(*where, F.explode(F.array_distinct(F.array("first", "common"))).alias("other"))
+    found = written(_within_bound(pairs(sought, leaders), lines), "line-dedup-distant")
     return found.union(_within_bound(pairs(sought.join(found, "line_key", "left_anti"), own), lines))
 
 
@@ -174,7 +178,7 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     alike = half.join(shared, "half", "left_semi").select("line_key", F.lit(True).alias("half"))
     alike = alike.union(mark.select("line_key", F.lit(False))).groupBy("line_key").agg(F.max("half").alias("half"))
     alike = join_side(written(alike, "line-dedup-alike"), 40)
-    first = found.select("line_key", "at").join(alike, "line_key").groupBy("line_key").agg(F.min("at").alias("at"), F.first("half").alias("half"))
+    first = found.select("line_key", "at").join(alike, "line_key").groupBy("line_key").agg(F.min("at").alias("at"), F.first("half").alias("half"), F.count("*").alias("copies"))
     first = join_side(written(first, "line-dedup-firsts"), 60)
     texts = _lines(documents).select(F.xxhash64("line").alias("line_key"), at, F.split("line", " ", -1).alias("words"))
     texts = written(texts.join(first, ["line_key", "at"]).dropDuplicates(["line_key"]), "line-dedup-texts")
