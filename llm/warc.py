@@ -148,7 +148,8 @@ def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
                             rows, size = [], 0
                     yield pd.DataFrame(rows, columns=columns)
 
-    return paths.select("path").repartition("path").mapInPandas(load, RECORD)
+    # Paths are tiny, so Spark would merge partitions until one task reads everything; a given number stays.
+    return paths.select("path").repartition(max(1, paths.count())).mapInPandas(load, RECORD)
 
 
 def archive_round_trip(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

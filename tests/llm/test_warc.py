@@ -4,6 +4,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from llm import warc
 
@@ -25,6 +26,13 @@ def test_pages_survive_the_round_trip(spark, scratch):
     assert warc.archive_round_trip(pages.where("false")).count() == 0
 
 
+def test_archives_are_read_by_several_tasks(spark, scratch):
+    pages = spark.range(40).selectExpr("id AS page_id", "'http://a/' AS url", "repeat(uuid(), 50) AS html").repartition(8)
+    paths = warc.write_archives(pages, f"{scratch}/archives")
+    tasks = warc.read_archives(paths).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert paths.count() == 8 and tasks >= 3
+
+
 def test_damage_is_noticed():
     whole = warc.record("1", "http://a/", b"some text", None, False, "2000-01-01T00:00:00Z")
     (member,) = warc.members(io.BytesIO(whole))
