@@ -30,11 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier line repeats; n_chars follows the new text."""
-    out = line_dedup.dedup_lines(docs)
+    # The documents' own columns of these names step aside for the operator's counts.
+    own = {c: f"_own_{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    out = line_dedup.dedup_lines(docs.withColumnsRenamed(own))
     if "n_chars" in docs.columns:
         kept = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
         out = out.withColumn("n_chars", kept.cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
