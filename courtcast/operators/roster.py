@@ -47,10 +47,26 @@ def previous_lineup(lineups: DataFrame, by: list[str] | None = None) -> DataFram
     )
 
 
-def roster_features(games: DataFrame, lineups: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """home_ and away_roster_strength per game; NULL when that team-game has no lineup row."""
+def latest_known_lineup(games: DataFrame, lineups: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """For every team-game, the team's latest lineup strength from an earlier game of that season.
+
+    Unlike ``previous_lineup``, this doesn't depend on who played in the game itself: games without a rated player get a
+    value too.
+    """
+    by = list(by or [])
+    side = lambda s: games.select(*by, F.col(f"{s}_team_id").alias("team_id"), "game_id", "season", "game_date")
+    rows = side("home").union(side("away")).join(lineups.select(*by, "team_id", "game_id", "lineup_strength"), by + ["team_id", "game_id"], "left")
+    earlier = Window.partitionBy(*by, "team_id", "season").orderBy(F.col("game_date").asc_nulls_last(), "game_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select(*by, "team_id", "game_id", F.last("lineup_strength", ignorenulls=True).over(earlier).alias("roster_strength"))
+
+
+def roster_features(games: DataFrame, lineups: DataFrame, by: list[str] | None = None, strict: bool = False) -> DataFrame:
+    """home_ and away_roster_strength per game; NULL when that team-game has no lineup row, unless ``strict``.
+
+    ``strict`` takes ``latest_known_lineup``, which reads nothing of the game itself.
+    """
     by = list(by or [])
-    prev = previous_lineup(lineups, by)
+    prev = latest_known_lineup(games, lineups, by) if strict else previous_lineup(lineups, by)
     home = prev.select(*by, F.col("team_id").alias("home_team_id"), "game_id",
                        F.col("roster_strength").alias("home_roster_strength"))
     away = prev.select(*by, F.col("team_id").alias("away_team_id"), "game_id",

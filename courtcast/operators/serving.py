@@ -9,10 +9,12 @@ from courtcast.functions.ratings import HOME_ADVANTAGE, expected_home
 from courtcast.sources.schemas import FEATURES
 
 
-def team_states(long: DataFrame, final: DataFrame) -> DataFrame:
+def team_states(long: DataFrame, final: DataFrame, within_season: bool = False) -> DataFrame:
     """Per team: final rating, mean margin of the last 5 and 10 games (latest included, across
     seasons), win rate over its latest season so far, that season and the last game date.
 
+    With ``within_season``, margins count the latest season's games only, as in the training features.
+
     One window and one aggregate share the ``team_id`` partitioning.
     """
     order = F.struct("game_date", "game_id")
@@ -27,9 +29,10 @@ def team_states(long: DataFrame, final: DataFrame) -> DataFrame:
         F.row_number().over(w_desc).alias("back"),
         F.max_by("season", order).over(w_all).alias("latest_season"),
     )
+    counts = (F.col("season") == F.col("latest_season")) if within_season else F.lit(True)
     s = rows.groupBy("team_id").agg(
-        F.avg(F.when(F.col("back") <= 5, F.col("point_diff"))).alias("roll_pdiff_5"),
-        F.avg(F.when(F.col("back") <= 10, F.col("point_diff"))).alias("roll_pdiff_10"),
+        F.avg(F.when(counts & (F.col("back") <= 5), F.col("point_diff"))).alias("roll_pdiff_5"),
+        F.avg(F.when(counts & (F.col("back") <= 10), F.col("point_diff"))).alias("roll_pdiff_10"),
         F.avg(F.when(F.col("season") == F.col("latest_season"), F.col("won"))).alias("win_pct_std"),
         F.max("latest_season").alias("season"),
         F.max("game_date").alias("last_game_date"),
