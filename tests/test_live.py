@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtcast.operators import live
 from courtcast.plans.live import live_forecast_record, resume_ratings
