@@ -23,6 +23,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.sources import storage
 from courtcast.sources.schemas import FEATURES
 
 # Stand-in for a missing feature value in tree models: MLlib trees cannot route NULLs,
@@ -44,6 +45,9 @@ BOOSTED_PARAMS = dict(
 
 # Equal-width bins used to narrow an exact median down to the values around the middle ranks.
 MEDIAN_BINS = 4096
+# Distinct values that one task may put in order for a median.
+MEDIAN_CROWD = 1_000_000
+
 
 def feature_values(frame: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per (game, feature): season, feature name and value (NULL kept)."""
@@ -104,42 +108,52 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
     )
 
 
-def exact_medians(value_counts: DataFrame, group: list[str], bins: int = MEDIAN_BINS) -> DataFrame:
+def _holds_middle(count: str) -> list[Column]:
+    """Whether a row holds the lower and the upper middle one of ``m`` values, if ``upto`` counts all up to its last."""
+    ranks = F.floor((F.col("m") + 1) / 2), F.floor(F.col("m") / 2) + 1
+    return [(F.col("upto") - F.col(count) < rank) & (F.col("upto") >= rank) for rank in ranks]
+
+
+def _middle_bins(part_counts: DataFrame, group: list[str], bins: int) -> DataFrame:
+    """The counts of the one or two bins per group that hold the middle ranks.
+
+    ``part_counts`` has (group..., before, m, value, c): ``before`` counts the group's values below this part of
+    it, ``m`` all its values. Each part is cut into ``bins`` equal-width bins between its own least and greatest value.
+    """
+    part = [*group, "before"]
+    ends = part_counts.groupBy(*part).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    # Halves keep the width of the widest range finite.
+    share = (F.col("value") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+    b = F.when(F.col("hi") > F.col("lo"), F.least(F.floor(share * F.lit(bins)), F.lit(bins - 1)))
+    binned = part_counts.join(ends, part).withColumn("bin", F.coalesce(b, F.lit(0)).cast("int"))
+    per_bin = binned.groupBy(*part, "bin").agg(F.sum("c").alias("cb"), F.first("m").alias("m"))
+    upto = F.col("before") + F.sum("cb").over(Window.partitionBy(*part).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
+    lower, upper = _holds_middle("cb")
+    needed = per_bin.withColumn("upto", upto).filter(lower | upper)
+    needed = needed.select(*part, "bin", (F.col("upto") - F.col("cb")).alias("below"))
+    return binned.join(needed, [*part, "bin"]).select(*group, F.col("below").alias("before"), "m", "value", "c")
+
+
+def exact_medians(value_counts: DataFrame, group: list[str], bins: int = MEDIAN_BINS, crowd: int = MEDIAN_CROWD) -> DataFrame:
     """Exact median per group from (group..., value, c) distinct-value counts.
 
-    A single window over all of a group's distinct values would put a continuous
-    feature's whole history in one task. Instead, values are first counted into
-    ``bins`` equal-width bins between the group's min and max. A small window over
-    the bin counts finds the one or two bins that hold the middle ranks, and only
-    those bins' values are ordered exactly.
+    A single window over all of a group's distinct values would put a continuous feature's whole history in
+    one task. Instead, values are counted into bins, and only the one or two bins with the middle ranks are kept.
+    A few huge values can crowd nearly all others into one bin, so such a bin is cut again, between its own ends,
+    until no task orders more than ``crowd`` distinct values.
     """
-    rng = value_counts.groupBy(*group).agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("c").alias("m")
-    )
-    width = F.col("hi") - F.col("lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("lo")) / width * F.lit(bins)), F.lit(bins - 1)))
-    binned = value_counts.join(rng, group).withColumn("bin", F.coalesce(b, F.lit(0)).cast("int"))
-    per_bin = binned.groupBy(*group, "bin").agg(F.sum("c").alias("cb"), F.first("m").alias("m"))
-    w_bins = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    lo_rank = F.floor((F.col("m") + 1) / 2)
-    hi_rank = F.floor(F.col("m") / 2) + 1
-
-    def covers(upto, count, rank):
-        return (F.col(upto) - F.col(count) < rank) & (F.col(upto) >= rank)
-
-    cum_bins = per_bin.select("*", F.sum("cb").over(w_bins).alias("upto_bin"))
-    needed = cum_bins.filter(covers("upto_bin", "cb", lo_rank) | covers("upto_bin", "cb", hi_rank)).select(
-        *group, "bin", (F.col("upto_bin") - F.col("cb")).alias("before")
-    )
-    middle = binned.join(needed, group + ["bin"])
-    w_vals = Window.partitionBy(*group, "bin").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = middle.select("*", (F.col("before") + F.sum("c").over(w_vals)).alias("upto"))
-    return cum.groupBy(*group).agg(
-        (
-            (F.max(F.when(covers("upto", "c", lo_rank), F.col("value")))
-             + F.max(F.when(covers("upto", "c", hi_rank), F.col("value")))) / 2
-        ).alias("median")
-    )
+    spark = value_counts.sparkSession
+    total = value_counts.groupBy(*group).agg(F.sum("c").alias("m"))
+    middle = value_counts.join(total, group).select(*group, F.lit(0).cast("bigint").alias("before"), "m", "value", "c")
+    while True:
+        middle = storage.materialize(_middle_bins(middle, group, bins), spark, "median_bins")
+        most = middle.groupBy(*group, "before").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        if (most or 0) <= crowd:
+            break
+    in_order = Window.partitionBy(*group, "before").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = middle.withColumn("upto", F.col("before") + F.sum("c").over(in_order))
+    lower, upper = [F.max(F.when(holds, F.col("value"))) for holds in _holds_middle("c")]
+    return ranks.groupBy(*group).agg(((lower + upper) / 2).alias("median"))
 
 
 def approx_feature_medians(frame: DataFrame, groups: DataFrame, accuracy: int = 1000,

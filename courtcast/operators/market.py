@@ -8,7 +8,7 @@ satisfies the per-book and per-game aggregates, so they add no exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions import odds as fo
@@ -279,3 +279,60 @@ def closing_line_report(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
         F.avg("profit").alias("roi"), F.avg("clv").alias("mean_clv"), F.avg((F.col("clv") > 1e-9).cast("int")).alias("beat_close"),
     )
     return total.withColumnRenamed("season", "test_season")
+
+
+def bookmaker_scores(games: DataFrame, quotes: DataFrame) -> DataFrame:
+    """How well each bookmaker's last quotes before the game forecast it, and what margin they charge.
+
+    ``quotes`` has ``quote_probabilities`` rows; those of later days than the game's don't count. Names that differ only in case
+    or in spaces around them are one bookmaker. ``market_log_loss`` is that of the mean forecast of all bookmakers on the same
+    games. Rank 1 beats it by most.
+    """
+    book = F.lower(F.trim("book_name")).alias("book")
+    # Rows of one moment are summed before anything is joined, so a busy book is small by then.
+    moment = quotes.groupBy("game_id", book, "quoted_at").agg(
+        F.struct(F.avg("p_home_raw").alias("h"), F.avg("p_away_raw").alias("a")).alias("s")
+    )
+    played = games.select("game_id", "game_date", "home_win")
+    timely = moment.withColumn("game_id", fo.padded_game_id("game_id")).join(played, "game_id").where(utc_date("quoted_at") <= F.col("game_date"))
+    last = timely.groupBy("game_id", "home_win", "book").agg(F.max_by("s", "quoted_at").alias("s"))
+    fair = last.select("game_id", "home_win", "book", fo.fair_probability("s.h", "s.a").alias("p"), (F.col("s.h") + F.col("s.a") - 1).alias("margin"))
+    both = fair.withColumn("market_p", F.avg("p").over(Window.partitionBy("game_id")))
+    scores = both.groupBy("book").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.avg("margin").alias("mean_margin"),
+        F.avg(scoring.log_loss_term("home_win", "p")).alias("log_loss"),
+        F.avg(scoring.brier_term("home_win", "p")).alias("brier"),
+        F.avg(scoring.log_loss_term("home_win", "market_p")).alias("market_log_loss"),
+    )
+    best = Window.orderBy(F.col("log_loss") - F.col("market_log_loss"), "book")
+    return scores.withColumn("rank", F.row_number().over(best))
+
+
+def kelly_bankroll(overlap: DataFrame, games: DataFrame, fraction: float = 0.25) -> DataFrame:
+    """Each league's bankroll from day to day, when every bet is sized by its expected gain.
+
+    A side's full Kelly share is (q b - (1 - q)) / b for its forecast q and its profit b on a winning unit. The better side is
+    backed with ``fraction`` of its share, if that is positive. Bets of one day are placed together; if they would take more than
+    the whole bankroll, all are cut alike. One row per league and day with a game that has odds. The bankroll starts at 1.
+    """
+    if fraction <= 0:
+        raise ValueError(f"the Kelly fraction must be positive, got {fraction}")
+    share = lambda q, b: (q * b - (F.lit(1.0) - q)) / b
+    home_profit, away_profit = fo.winning_profit("home_ml"), fo.winning_profit("away_ml")
+    sides = overlap.select("game_id", "home_win", home_profit.alias("hb"), away_profit.alias("ab"), "p").select(
+        "game_id", "home_win", "hb", "ab", share(F.col("p"), F.col("hb")).alias("hs"), share(1 - F.col("p"), F.col("ab")).alias("as")
+    )
+    home = F.col("hs") >= F.col("as")
+    stake = F.lit(float(fraction)) * F.greatest("hs", "as", F.lit(0.0))
+    gain = F.when(home & (F.col("home_win") == 1), F.col("hb")).when(~home & (F.col("home_win") == 0), F.col("ab")).otherwise(-1.0)
+    bets = sides.select("game_id", stake.alias("stake"), (stake * gain).alias("gain"))
+    day = bets.join(games.select("game_id", "league_id", "game_date"), "game_id").groupBy("league_id", "game_date").agg(
+        F.count_if(F.col("stake") > 0).alias("n_bets"), F.sum("stake").alias("wanted"), F.sum("gain").alias("gain")
+    )
+    # A league has few days, so its running product and peak are a small window.
+    so_far = Window.partitionBy("league_id").orderBy("game_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.greatest(1 + F.col("gain") / F.greatest("wanted", F.lit(1.0)), F.lit(0.0))
+    run = day.withColumn("bankroll", F.product(growth).over(so_far))
+    peak = F.greatest(F.max("bankroll").over(so_far), F.lit(1.0))
+    return run.select("league_id", "game_date", "n_bets", F.least("wanted", F.lit(1.0)).alias("staked"), "bankroll", (1 - F.col("bankroll") / peak).alias("drawdown"))

@@ -120,3 +120,15 @@ def closing_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     forecasts = t.elo_forecast().join(t.games.select("game_id", "game_date"), "game_id")
     return market.closing_line_report(forecasts, market.quote_probabilities(t.raw("quotes"), t.raw("home_flags")))
+
+
+def bookmaker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bookmakers forecast best and charge least, by their last quotes before each game."""
+    t = Inputs(spark, data_dir)
+    return market.bookmaker_scores(t.games, market.quote_probabilities(t.raw("quotes"), t.raw("home_flags")))
+
+
+def kelly_bankroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's bankroll when Elo bets are sized by a quarter of their Kelly share."""
+    t = Inputs(spark, data_dir)
+    return market.kelly_bankroll(overlap(t), t.games)

@@ -86,6 +86,18 @@ class WalkForward:
                 _SHARED[key] = cls(spark, data_dir, min_train, features)
             return _SHARED[key]
 
+    def with_features(self, features: list[str]) -> "WalkForward":
+        """The same folds and modelling table, with models that read only ``features``."""
+        if list(features) == self.features:
+            return self
+
+        def build():
+            other = WalkForward(self.spark, self.t.data_dir, self.min_train, features)
+            other.t, other.frame = self.t, self.frame
+            return other
+
+        return self.memo(f"features/{','.join(features)}", build)
+
     def memo(self, name: str, build):
         """Compute ``build()`` once per run, even when several threads ask at the same time."""
         with self._lock:
@@ -138,6 +150,13 @@ class WalkForward:
         rows = fit.groupBy("test_season").agg(F.max(F.struct("game_date", "game_id")).alias("k")).collect()
         return {r.test_season: (r.k.game_date, r.k.game_id) for r in rows}
 
+    def holdout_rows(self, test_season: str) -> tuple[DataFrame, DataFrame]:
+        """A fold's training rows before and after the cut of the time holdout."""
+        cut = F.struct(*[F.lit(x).alias(n) for x, n in zip(self.fit_cut[test_season], ("game_date", "game_id"))])
+        early = F.struct("game_date", "game_id") <= cut
+        rows = self.train_rows(test_season)
+        return rows.filter(early), rows.filter(~early)
+
     def _predictions(self, model: str, parts: list[DataFrame]) -> DataFrame:
         out = parts[0]
         for p in parts[1:]:
@@ -212,15 +231,16 @@ class WalkForward:
         """Per fold, the boosted model fitted on the early part of the training seasons and its inputs."""
 
         def build():
-            d, gid = self.fit_cut[test]
-            key = F.struct("game_date", "game_id")
-            cut = F.struct(F.lit(d).alias("game_date"), F.lit(gid).alias("game_id"))
-            train = self.train_rows(test)
-            fit_rows, cal_rows = train.filter(key <= cut), train.filter(key > cut)
-            return self._boosted_fold(fit_rows, self.test_rows(test), cal_rows)
+            fit_rows, cal_rows = self.holdout_rows(test)
+            return self._boosted_fold(fit_rows, self.test_rows(test), cal_rows, model_key=f"early/{test}")
 
         return self.memo(f"calibration_base/{test}", build)
 
+    def early_boosted_model(self, test: str):
+        """The boosted model fitted on the early part of a fold's training games."""
+        self.calibration_base(test)
+        return self._memo[f"boosted_model/early/{test}"]
+
     def _fit_calibrated(self, method: str) -> DataFrame:
 
         def fold(task):
@@ -248,14 +268,14 @@ class WalkForward:
 BaseModel = Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
 
 
-def logistic_base(train: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit the logistic model, its imputation and scaling included, on labelled rows; returns its forecaster."""
+def logistic_base(train: DataFrame, features: list[str] = FEATURES) -> Callable[[DataFrame], DataFrame]:
+    """Fit the logistic model of ``features``, its imputation and scaling included, on labelled rows; returns its forecaster."""
     seasons = train.select(F.lit("fold").alias("test_season"), "season").distinct()
-    scaling = learners.collect_scalings(learners.feature_stats(train, seasons))["fold"]
-    model = learners.fit_logistic(learners.scaled_inputs(train, scaling, keep=["label"]), train.count())
+    scaling = learners.collect_scalings(learners.feature_stats(train, seasons, features))["fold"]
+    model = learners.fit_logistic(learners.scaled_inputs(train, scaling, features, ["label"]), train.count())
 
     def forecast(rows: DataFrame) -> DataFrame:
-        scored = model.transform(learners.scaled_inputs(rows, scaling, keep=KEEP + ["label"]))
+        scored = model.transform(learners.scaled_inputs(rows, scaling, features, KEEP + ["label"]))
         return scored.select("game_id", "season", "home_win", "label", learners.positive_probability(scored).alias("p_raw"))
 
     return forecast
@@ -271,11 +291,9 @@ def calibrated_predictions(wf: WalkForward, base: BaseModel) -> DataFrame:
 
     def fold(task):
         _, test, _ = task
-        last = F.struct(*[F.lit(x).alias(n) for x, n in zip(wf.fit_cut[test], ("game_date", "game_id"))])
-        early = F.struct("game_date", "game_id") <= last
-        rows = wf.train_rows(test)
-        forecast = base(rows.filter(early))
-        late = storage.materialize(forecast(rows.filter(~early)).select("p_raw", "label"), wf.spark, "calibration_rows")
+        early, rest = wf.holdout_rows(test)
+        forecast = base(early)
+        late = storage.materialize(forecast(rest).select("p_raw", "label"), wf.spark, "calibration_rows")
         raw = forecast(wf.test_rows(test)).drop("label")
         n, low, high = late.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if low == high:

@@ -776,7 +776,55 @@ SELECT season AS test_season, count(*) AS n_games, count(won) AS n_bets, avg(won
        avg(CASE WHEN won IS NOT NULL THEN CAST(odds / last_odds - 1 > 1e-9 AS INTEGER) END) AS beat_close
 FROM bets GROUP BY GROUPING SETS ((season), ())"""
 
+BOOKMAKER_SCORES_SQL = _with(GAMES_CTE, ODDS_CTE) + f""",
+timely AS (
+  SELECT g.game_id, g.home_win, lower(trim(q.book_name)) AS book, q.quoted_at, q.p_home_raw, q.p_away_raw
+  FROM games g JOIN quote_probs q
+    ON g.game_id = CASE WHEN length(q.game_id::VARCHAR) < 10 THEN lpad(q.game_id::VARCHAR, 10, '0') ELSE q.game_id::VARCHAR END
+  WHERE CAST(q.quoted_at AS DATE) <= g.game_date
+),
+newest AS (SELECT *, quoted_at = max(quoted_at) OVER (PARTITION BY game_id, book) AS is_last FROM timely),
+book_games AS (
+  SELECT game_id, home_win, book, avg(p_home_raw) AS h, avg(p_away_raw) AS a FROM newest WHERE is_last GROUP BY ALL
+),
+forecasts AS (
+  SELECT *, h / (h + a) AS p, avg(h / (h + a)) OVER (PARTITION BY game_id) AS market_p FROM book_games
+),
+scores AS (
+  SELECT book, count(*) AS n_games, avg(h + a - 1) AS mean_margin, avg({_ll('home_win', 'p')}) AS log_loss,
+         avg(power(p - home_win, 2)) AS brier, avg({_ll('home_win', 'market_p')}) AS market_log_loss
+  FROM forecasts GROUP BY book
+)
+SELECT *, CAST(row_number() OVER (ORDER BY log_loss - market_log_loss, book) AS INTEGER) AS rank FROM scores"""
+
+KELLY_BANKROLL_SQL = _with(GAMES_CTE, ELO_CTE, FOLDS_CTE, ODDS_CTE, MARKET_OVERLAP_CTE) + """,
+payouts AS (
+  SELECT o.game_id, g.league_id, g.game_date, o.home_win, o.p,
+         CASE WHEN home_ml > 0 THEN home_ml / 100 ELSE 100 / -home_ml END AS hb,
+         CASE WHEN away_ml > 0 THEN away_ml / 100 ELSE 100 / -away_ml END AS ab
+  FROM overlap o JOIN games g USING (game_id)
+),
+shares AS (SELECT *, (p * hb - (1 - p)) / hb AS hs, ((1 - p) * ab - p) / ab AS aws FROM payouts),
+bets AS (
+  SELECT league_id, game_date, CASE WHEN hs >= aws THEN hb ELSE ab END AS b,
+         CASE WHEN hs >= aws THEN home_win ELSE 1 - home_win END AS won,
+         CASE WHEN greatest(hs, aws) > 0 THEN 0.25 * greatest(hs, aws) END AS share
+  FROM shares
+),
+totals AS (SELECT *, greatest(1, sum(share) OVER (PARTITION BY league_id, game_date)) AS cut FROM bets),
+days AS (
+  SELECT league_id, game_date, count(share) AS n_bets, coalesce(sum(share / cut), 0) AS staked,
+         1 + coalesce(sum(CASE WHEN won = 1 THEN share / cut * b ELSE -share / cut END), 0) AS growth
+  FROM totals GROUP BY league_id, game_date
+),
+run AS (SELECT *, product(growth) OVER (PARTITION BY league_id ORDER BY game_date) AS bankroll FROM days)
+SELECT league_id, game_date, n_bets, staked, bankroll,
+       1 - bankroll / greatest(1, max(bankroll) OVER (PARTITION BY league_id ORDER BY game_date)) AS drawdown
+FROM run"""
+
 ORACLES = {
+    "bookmaker_scores": BOOKMAKER_SCORES_SQL,
+    "kelly_bankroll": KELLY_BANKROLL_SQL,
     "closing_line_report": CLOSING_LINE_SQL,
     "stream_quality_report": VALIDATE_GAMES_SQL,
     "ingest_games": INGEST_GAMES_SQL,

@@ -89,3 +89,13 @@ def test_exact_medians_match_brute_force(spark):
     got = {r.g: r.median for r in learners.exact_medians(counts, ["g"], bins=16).collect()}
     for g, vs in groups.items():
         assert got[g] == pytest.approx(statistics.median(vs), rel=1e-12, abs=1e-12), g
+
+
+def test_median_narrows_crowded_bins(spark):
+    """Values over many orders of magnitude: each cut leaves nearly all of them in the lowest bin."""
+    values = {"far": [10.0 ** (3 * i) for i in range(-15, 10)], "widest": [-1.7e308, *range(60), 1.7e308], "ties": [2.0] * 40 + [1e300]}
+    rows = [(g, float(v)) for g, vs in values.items() for v in vs]
+    counts = spark.createDataFrame(rows, "g string, value double").groupBy("g", "value").agg(F.count(F.lit(1)).alias("c"))
+    got = {r.g: r.median for r in learners.exact_medians(counts, ["g"], bins=64, crowd=15).collect()}
+    for g, vs in values.items():
+        assert got[g] == pytest.approx(float(np.median(vs)), rel=1e-12), g
