@@ -1,5 +1,8 @@
 """Proper scoring rules as Column expressions."""
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +50,13 @@ def score_columns(y="home_win", p="p", eps: float = EPS) -> list[Column]:
         F.avg(brier_term(y, p)).alias("brier"),
         F.avg(hit_term(y, p)).alias("accuracy"),
     ]
+
+
+def normal_cdf(z: Column) -> Column:
+    """Probability that a standard normal variable is below ``z``; null for a null ``z``."""
+
+    # Spark has no error function.
+    def below(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: math.erfc(-v / math.sqrt(2.0)) / 2, na_action="ignore")
+
+    return F.pandas_udf(below, "double")(z)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -235,6 +235,17 @@ def fit_logistic(train: DataFrame, n_train: int, max_iter: int = 1000, c: float
     return lr.fit(train)
 
 
+def fit_ridge(train: DataFrame, target: str):
+    """Linear regression minimising sum(squared error) / 2 + ||w||^2 / 2, intercept unpenalised.
+
+    MLlib divides the target by its deviation but not the penalty, so it minimises
+    mean(squared error) / 2 + regParam / deviation * ||w||^2 / 2.
+    """
+    n, deviation = train.agg(F.count(F.lit(1)), F.stddev_pop(target)).first()
+    ridge = LinearRegression(labelCol=target, regParam=(deviation or 0.0) / max(n, 1), standardization=False, solver="normal", maxIter=1000, tol=1e-12)
+    return ridge.fit(train)
+
+
 def fit_boosted(train: DataFrame, **overrides):
     params = dict(BOOSTED_PARAMS)
     params.update(overrides)

@@ -15,6 +15,7 @@ from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.functions import scoring
 from courtcast.operators import backtest, explain, learners, market, metrics, reports, serving
 from courtcast.plans.features import model_frame_of
 from courtcast.plans.inputs import Inputs
@@ -338,6 +339,33 @@ def logistic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return WalkForward.shared(spark, data_dir).logistic()
 
 
+def margin_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward forecasts of the home team's winning margin, and of a win from the margin's usual error.
+
+    Errors are taken as normal, with the root mean square of the training rows' errors as their deviation.
+    """
+    wf = WalkForward.shared(spark, data_dir)
+    margins = wf.t.games.select("game_id", (F.col("home_pts") - F.col("away_pts")).cast("int").alias("margin"))
+    rows = storage.materialize(wf.frame.join(margins, "game_id"), spark, "margins", ["season"])
+    keep = ["game_id", "season", "home_win", "margin"]
+
+    scalings = wf.scalings
+
+    def fold(task):
+        _, test, _ = task
+        inputs = lambda part: learners.scaled_inputs(rows.filter(part), scalings[test], wf.features, keep)
+        train = inputs(F.col("season") < test)
+        model = learners.fit_ridge(train, "margin")
+        error = F.col("margin") - F.col("prediction")
+        sigma = float(model.transform(train).agg(F.sqrt(F.avg(error * error))).first()[0])
+        scored = model.transform(inputs(F.col("season") == test)).withColumnRenamed("prediction", "predicted")
+        sure = (F.signum("predicted") + 1) / 2
+        p = scoring.normal_cdf(F.col("predicted") / F.lit(sigma)) if sigma > 0 else sure
+        return scored.select(F.lit("margin").alias("model"), *keep, "predicted", F.lit(sigma).alias("sigma"), p.alias("p"))
+
+    return reduce(DataFrame.unionByName, learners.run_folds(wf.plan, fold))
+
+
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward boosted trees (400 trees, depth 4) on raw features."""
     return WalkForward.shared(spark, data_dir).boosted()
