@@ -13,7 +13,7 @@ receives, per leaf with path features U,
 and the base value is the cover-weighted mean leaf. A depth-4 tree has at most 4
 features per path, so each leaf costs at most 4 x 8 vector operations per batch.
 
-The fitted trees are read from the saved model's Parquet (their size is bounded by
+The fitted trees are read from the saved model (their size is bounded by
 trees x 2^depth), broadcast, and applied to Arrow batches of games with
 ``mapInArrow``; the per-game work is spread over the cluster.
 """
@@ -29,33 +29,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.functions.shipping import ship_by_value
+from courtcast.operators import boosting
 
 ship_by_value(__name__)
 
-# MLlib's boosted-tree classifier reports log-odds as twice its weighted tree sum.
-LOG_ODDS_SCALE = 2.0
+# Boosted trees add up to the log-odds themselves.
+LOG_ODDS_SCALE = 1.0
 
 
 def read_trees(spark: SparkSession, model_path: str) -> tuple[list[list[tuple]], list[float]]:
     """Nodes of every tree as (id, prediction, cover, left, right, feature, threshold), and the tree weights."""
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.impurityStats").getItem(0).alias("cover"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("thr"),
-    )
-    meta = spark.read.parquet(f"{model_path}/treesMetadata").select(F.col("_1").alias("treeID"), F.col("_3").alias("w"))
-    weights = {r.treeID: float(r.w) for r in meta.collect()}
-    trees: dict[int, list[tuple]] = {}
-    for r in nodes.collect():
-        thr = float(r.thr[0]) if r.thr else 0.0
-        trees.setdefault(r.treeID, []).append((r.id, r.prediction, r.cover, r.left, r.right, r.feature, thr))
-    ids = sorted(trees)
-    return [trees[i] for i in ids], [weights[i] for i in ids]
+    model = boosting.load(spark, model_path)
+    trees = []
+    for features, thresholds, weights, leaves in zip(model.features, model.thresholds, model.weights, model.leaves):
+        nodes, open_nodes = [], [0]
+        while open_nodes:
+            i = open_nodes.pop()
+            if i < len(features) and np.isfinite(thresholds[i]):
+                nodes.append((i, 0.0, weights[i], 2 * i + 1, 2 * i + 2, int(features[i]), float(thresholds[i])))
+                open_nodes += [2 * i + 1, 2 * i + 2]
+                continue
+            # Below a node that isn't split, all rows go left.
+            leaf = i
+            while leaf < len(features):
+                leaf = 2 * leaf + 1
+            nodes.append((i, float(leaves[leaf - len(features)]), weights[i], -1, -1, -1, 0.0))
+        trees.append(nodes)
+    return trees, [1.0] * len(trees)
 
 
 def leaf_terms(nodes: list[tuple]) -> list[tuple[float, dict]]:
