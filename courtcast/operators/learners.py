@@ -72,9 +72,6 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    counts = vals.filter(F.col("value").isNotNull()).groupBy("season", "feature", "value").agg(
-        F.count(F.lit(1)).alias("c")
-    )
     g = F.broadcast(groups.select("test_season", "season"))
     # Central sums of the seasons are combined around the group's mean, which stays exact for nearly constant features.
     seasons = g.join(per_season, "season")
@@ -89,8 +86,9 @@ def feature_stats(frame: DataFrame, groups: DataFrame, features: list[str] = FEA
         F.min("low").alias("low"),
         F.max("high").alias("high"),
     )
-    vc = g.join(counts, "season").groupBy("test_season", "feature", "value").agg(F.sum("c").alias("c"))
-    med = exact_medians(vc, ["test_season", "feature"])
+    # Values are counted where they are read: sending them to other tasks would take many times the table's size.
+    known = vals.filter(F.col("value").isNotNull()).join(g, "season").select("test_season", "feature", "value", F.lit(1).cast("bigint").alias("c"))
+    med = exact_medians(known, ["test_season", "feature"])
     out = sums.join(med, ["test_season", "feature"], "left")
     n = F.col("n_train").cast("double")
     missing, median, constant = F.col("n_missing"), F.col("median"), F.col("low") == F.col("high")
@@ -125,28 +123,29 @@ def _middle_bins(part_counts: DataFrame, group: list[str], bins: int) -> DataFra
     # Halves keep the width of the widest range finite.
     share = (F.col("value") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
     b = F.when(F.col("hi") > F.col("lo"), F.least(F.floor(share * F.lit(bins)), F.lit(bins - 1)))
-    binned = part_counts.join(ends, part).withColumn("bin", F.coalesce(b, F.lit(0)).cast("int"))
+    binned = part_counts.join(F.broadcast(ends), part).withColumn("bin", F.coalesce(b, F.lit(0)).cast("int"))
     per_bin = binned.groupBy(*part, "bin").agg(F.sum("c").alias("cb"), F.first("m").alias("m"))
     upto = F.col("before") + F.sum("cb").over(Window.partitionBy(*part).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
     lower, upper = _holds_middle("cb")
     needed = per_bin.withColumn("upto", upto).filter(lower | upper)
     needed = needed.select(*part, "bin", (F.col("upto") - F.col("cb")).alias("below"))
-    return binned.join(needed, [*part, "bin"]).select(*group, F.col("below").alias("before"), "m", "value", "c")
+    return binned.join(F.broadcast(needed), [*part, "bin"]).select(*group, F.col("below").alias("before"), "m", "value", "c")
 
 
 def exact_medians(value_counts: DataFrame, group: list[str], bins: int = MEDIAN_BINS, crowd: int = MEDIAN_CROWD) -> DataFrame:
-    """Exact median per group from (group..., value, c) distinct-value counts.
+    """Exact median per group from (group..., value, c) counts, in which a value may have several rows.
 
     A single window over all of a group's distinct values would put a continuous feature's whole history in
     one task. Instead, values are counted into bins, and only the one or two bins with the middle ranks are kept.
     A few huge values can crowd nearly all others into one bin, so such a bin is cut again, between its own ends,
-    until no task orders more than ``crowd`` distinct values.
+    until no task orders more than ``crowd`` distinct values. Only the rows of those bins ever change tasks.
     """
     spark = value_counts.sparkSession
     total = value_counts.groupBy(*group).agg(F.sum("c").alias("m"))
-    middle = value_counts.join(total, group).select(*group, F.lit(0).cast("bigint").alias("before"), "m", "value", "c")
+    middle = value_counts.join(F.broadcast(total), group).select(*group, F.lit(0).cast("bigint").alias("before"), "m", "value", "c")
     while True:
-        middle = storage.materialize(_middle_bins(middle, group, bins), spark, "median_bins")
+        kept = _middle_bins(middle, group, bins).groupBy(*group, "before", "m", "value").agg(F.sum("c").alias("c"))
+        middle = storage.materialize(kept, spark, "median_bins")
         most = middle.groupBy(*group, "before").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
         if (most or 0) <= crowd:
             break

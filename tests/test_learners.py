@@ -99,3 +99,10 @@ def test_median_narrows_crowded_bins(spark):
     got = {r.g: r.median for r in learners.exact_medians(counts, ["g"], bins=64, crowd=15).collect()}
     for g, vs in values.items():
         assert got[g] == pytest.approx(float(np.median(vs)), rel=1e-12), g
+
+
+def test_medians_send_no_values_to_other_tasks(spark):
+    """Before the middle bins are known, only counts of bins are shuffled, not the values themselves."""
+    parts = spark.range(1000).selectExpr("id % 3 as g", "0L as before", "333L as m", "cast(id as double) as value", "1L as c")
+    plan = learners._middle_bins(parts, ["g"], 16)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
