@@ -38,3 +38,13 @@ def test_small_folds_take_few_jobs(spark, games):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(jobs) < 20
     assert all(losses[-1] < losses[0] < 0.7 for losses in (m.losses(s) for m, s in zip(models, sets)))
+
+
+def test_jobs_do_not_grow_with_the_trees_of_a_longer_history(spark):
+    """A fold of more than a hundred thousand games still takes a few jobs, not some for every tree."""
+    rows = spark.range(110_000).select((F.col("id") % 97).cast("double").alias("a"), (F.col("id") % 97 > 40).cast("double").alias("label"))
+    spark.sparkContext.setJobGroup("long", "boosted history")
+    learners.fit_boosted(learners.tree_inputs(rows, ["a"], ["label"]), maxIter=8)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
