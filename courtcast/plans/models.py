@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,11 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(out)
 
 
+def once(build: Callable) -> property:
+    """A property of a run that is built once, even when several threads ask for it at the same time."""
+    return property(lambda self: self.memo(build.__name__, lambda: build(self)))
+
+
 class WalkForward:
     """Folds, the persisted modelling table and per-fold fits of one run."""
 
@@ -63,6 +68,8 @@ class WalkForward:
         self.min_train = min_train
         self.features = list(features or FEATURES)
         self.plan = backtest.fold_plan(self.t.seasons, min_train)
+        # A run on some of the features shares the tables and statistics of the run on all of them.
+        self.whole = self
         self._memo: dict = {}
         self._locks: dict = {}
         self._lock = threading.Lock()
@@ -93,7 +100,7 @@ class WalkForward:
 
         def build():
             other = WalkForward(self.spark, self.t.data_dir, self.min_train, features)
-            other.t, other.frame = self.t, self.frame
+            other.t, other.whole = self.t, self.whole
             return other
 
         return self.memo(f"features/{','.join(features)}", build)
@@ -107,8 +114,10 @@ class WalkForward:
                 self._memo[name] = build()
             return self._memo[name]
 
-    @cached_property
+    @once
     def frame(self) -> DataFrame:
+        if self.whole is not self:
+            return self.whole.frame
         return storage.materialize(model_frame_of(self.t), self.spark, "model_frame", ["season"])
 
     def all_models(self) -> list[DataFrame]:
@@ -120,15 +129,18 @@ class WalkForward:
         )
         return [self.base_rate(), self.elo()] + fitted
 
-    @cached_property
+    @once
     def folds(self) -> DataFrame:
         return self.t.folds(self.min_train)
 
-    @cached_property
+    @once
     def stats(self) -> DataFrame:
-        return learners.feature_stats(self.frame, backtest.train_pairs(self.folds), self.features)
+        if self.whole is not self and set(self.features) <= set(self.whole.features):
+            return self.whole.stats.filter(F.col("feature").isin(self.features))
+        stats = learners.feature_stats(self.frame, backtest.train_pairs(self.folds), self.features)
+        return storage.materialize(stats, self.spark, "feature_stats")
 
-    @cached_property
+    @once
     def scalings(self) -> dict:
         return learners.collect_scalings(self.stats)
 
@@ -138,9 +150,11 @@ class WalkForward:
     def test_rows(self, test_season: str) -> DataFrame:
         return labelled_rows(self.frame.filter(F.col("season") == test_season))
 
-    @cached_property
+    @once
     def fit_cut(self) -> dict:
         """Per fold, the (game_date, game_id) of the last 'fit' game of the time holdout."""
+        if self.whole is not self:
+            return self.whole.fit_cut
         hold = backtest.time_holdout(self.t.games, self.folds)
         fit = hold.filter(F.col("role") == "fit").join(self.t.games.select("game_id", "game_date"), "game_id")
         rows = fit.groupBy("test_season").agg(F.max(F.struct("game_date", "game_id")).alias("k")).collect()
@@ -177,7 +191,7 @@ class WalkForward:
     def stats_n(self, test: str) -> int:
         return self._n_train[test]
 
-    @cached_property
+    @once
     def _n_train(self) -> dict:
         rows = self.stats.filter(F.col("feature") == self.features[0]).select("test_season", "n_train").collect()
         return {r.test_season: r.n_train for r in rows}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from courtcast.operators import elo, metrics
 from courtcast.plans import models, ratings
 from courtcast.plans.inputs import Inputs
+from courtcast.sources import storage
 
 
 def test_any_base_model_is_calibrated_without_later_games(spark, small_dir):
@@ -63,3 +66,15 @@ def test_parameter_sweep_holds_the_default_ratings(spark, small_dir):
         brier = ledger.where(F.col("season").isin(recent)).agg(F.avg((F.col("expected") - F.col("home_win")) ** 2)).first()[0]
         (default,) = [r for r in own if (r.k, r.home_adv) == (20.0, 60.0)]
         assert default.brier == pytest.approx(brier)
+
+
+def test_folds_fitted_at_once_share_one_table_and_its_statistics(spark, small_dir, monkeypatch):
+    written, plain = [], storage.materialize
+    monkeypatch.setattr(storage, "materialize", lambda df, session, job, *rest: written.append(job) or plain(df, session, job, *rest))
+    wf = models.WalkForward(spark, small_dir)
+    with ThreadPoolExecutor(4) as threads:
+        found = list(threads.map(lambda _: wf.scalings, range(4)))
+    some = wf.with_features(["home_elo", "away_elo"])
+    assert all(f is found[0] for f in found)
+    assert {t: s.stats["home_elo"] for t, s in some.scalings.items()} == {t: s.stats["home_elo"] for t, s in found[0].items()}
+    assert written.count("model_frame") == 1 and written.count("feature_stats") == 1
