@@ -78,3 +78,12 @@ def test_folds_fitted_at_once_share_one_table_and_its_statistics(spark, small_di
     assert all(f is found[0] for f in found)
     assert {t: s.stats["home_elo"] for t, s in some.scalings.items()} == {t: s.stats["home_elo"] for t, s in found[0].items()}
     assert written.count("model_frame") == 1 and written.count("feature_stats") == 1
+
+
+def test_calibrated_models_of_some_features_share_the_scaling_of_all(spark, small_dir):
+    wf = models.WalkForward(spark, small_dir)
+    test = wf.plan[0][1]
+    some = wf.with_features(["home_elo", "away_elo"])
+    assert some.early_scaling(test) is wf.early_scaling(test)
+    alone, n = models.scaling_of(some.holdout_rows(test)[0], some.features)
+    assert n == some.early_scaling(test)[1] and alone.stats.items() <= some.early_scaling(test)[0].stats.items()
