@@ -1,9 +1,9 @@
 """Bookmaker markets: consensus odds per game and flat-stake bets against them.
 
-Consensus plan: valid quotes are summed per (game, book, priced team) before the
-join to home teams, so the hottest book or game collapses map-side. When the join
-shuffles (large inputs) its output is hash-partitioned by game_id, which also
-satisfies the per-book and per-game aggregates, so they add no exchange.
+Consensus plan: quotes and home flags are dealt by game to as many tasks as the number
+of quotes asks for, so a task's memory doesn't grow with the tables. The sums per (game,
+book, priced team), the join to home teams and the per-book and per-game aggregates all
+keep that partitioning, so quotes are shuffled once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,13 @@ from courtcast.functions import scoring
 from courtcast.functions.dates import utc_date
 
 DEFAULT_THRESHOLDS = [0.0, 0.02, 0.05, 0.08, 0.10]
+#: Quotes that a task sums and orients, on average.
+QUOTES_PER_TASK = 500_000
+
+
+def quote_tasks(quotes: DataFrame) -> int:
+    """Number of tasks for the quotes of a table, so that each task's share stays the same size as the table grows."""
+    return 1 + quotes.count() // QUOTES_PER_TASK
 
 
 def home_teams(home_flags: DataFrame) -> DataFrame:
@@ -92,7 +99,8 @@ def consensus_odds(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:
     Means are over quote rows (a repeated quote counts each time), books are distinct
     names as written, and the margin is removed after averaging.
     """
-    return consensus_from_sums(quote_sums(quotes), home_flags)
+    tasks = quote_tasks(quotes)
+    return consensus_from_sums(quote_sums(quotes.repartition(tasks, "game_id")), home_flags.repartition(tasks, "game_id"))
 
 
 def quote_probabilities(quotes: DataFrame, home_flags: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lazily built inputs shared by the jobs of one run; nothing here triggers a Spark action."""
+"""Lazily built inputs shared by the jobs of one run; only the list of seasons and the number of quotes are found at once."""
 
 from __future__ import annotations
 

@@ -67,6 +67,16 @@ def test_consensus_averages_rows_then_removes_margin(spark):
     assert r.market_p_home == pytest.approx(h / (h + a))
 
 
+def test_each_task_gets_a_fixed_share_of_the_quotes(spark, monkeypatch):
+    monkeypatch.setattr(market, "QUOTES_PER_TASK", 10)
+    quotes = spark.range(95).selectExpr("id div 5 AS game_id", "concat('Book', id % 5) AS book_name", "1L AS team_id", "-110D AS price1", "-110D AS price2")
+    flags = spark.range(19).selectExpr("id AS game_id", "1L AS team_id", "'t' AS is_home")
+    odds = market.consensus_odds(quotes, flags)
+    assert odds.rdd.getNumPartitions() == 10
+    rows = odds.collect()
+    assert len(rows) == 19 and all(r.n_books == 5 and r.market_p_home == pytest.approx(0.5) for r in rows)
+
+
 def test_scores_and_baselines(spark):
     preds = spark.createDataFrame(
         [("m", "a", "s", 1, 0.8), ("m", "b", "s", 0, 0.3), ("m", "c", "s", 1, 0.5)],
