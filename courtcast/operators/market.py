@@ -297,12 +297,14 @@ def bookmaker_scores(games: DataFrame, quotes: DataFrame) -> DataFrame:
     games. Rank 1 beats it by most.
     """
     book = F.lower(F.trim("book_name")).alias("book")
-    # Rows of one moment are summed before anything is joined, so a busy book is small by then.
-    moment = quotes.groupBy("game_id", book, "quoted_at").agg(
+    # All steps up to the scores work within games, so quotes and games are dealt by game once.
+    tasks = quote_tasks(quotes)
+    rows = quotes.select(fo.padded_game_id("game_id").alias("game_id"), book, "quoted_at", "p_home_raw", "p_away_raw").repartition(tasks, "game_id")
+    moment = rows.groupBy("game_id", "book", "quoted_at").agg(
         F.struct(F.avg("p_home_raw").alias("h"), F.avg("p_away_raw").alias("a")).alias("s")
     )
-    played = games.select("game_id", "game_date", "home_win")
-    timely = moment.withColumn("game_id", fo.padded_game_id("game_id")).join(played, "game_id").where(utc_date("quoted_at") <= F.col("game_date"))
+    played = games.select("game_id", "game_date", "home_win").repartition(tasks, "game_id")
+    timely = moment.join(played, "game_id").where(utc_date("quoted_at") <= F.col("game_date"))
     last = timely.groupBy("game_id", "home_win", "book").agg(F.max_by("s", "quoted_at").alias("s"))
     fair = last.select("game_id", "home_win", "book", fo.fair_probability("s.h", "s.a").alias("p"), (F.col("s.h") + F.col("s.a") - 1).alias("margin"))
     both = fair.withColumn("market_p", F.avg("p").over(Window.partitionBy("game_id")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -29,6 +30,16 @@ def test_bookmakers_are_scored_by_their_last_quotes(spark):
     assert bet.brier == pytest.approx((0.04 + 0.25) / 2) and (bet["rank"], ace["rank"]) == (1, 2)
 
 
+def test_bookmaker_quotes_are_dealt_by_game_once(spark, monkeypatch):
+    monkeypatch.setattr(market, "QUOTES_PER_TASK", 10)
+    games = spark.createDataFrame([(f"{i:010}", DAY, i % 2) for i in range(19)], "game_id string, game_date date, home_win int")
+    quotes = spark.range(95).selectExpr("id div 5 AS game_id", "concat('Book', id % 5) AS book_name", "timestamp'2023-01-05 01:00:00Z' AS quoted_at", "0.5D AS p_home_raw", "0.5D AS p_away_raw")
+    scores = market.bookmaker_scores(games, quotes)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(game_id#\d+, (\d+)\)", plan) == ["10", "10"]
+    assert [r.n_games for r in scores.collect()] == [19] * 5
+
+
 def test_bankroll_by_hand(spark):
     days = [DAY + dt.timedelta(days=i) for i in range(4)]
     rows = [
